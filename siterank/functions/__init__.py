@@ -10,9 +10,10 @@ from siterank.functions.net import (
     is_ipv4_with_port,
     strip_blanks,
 )
-from siterank.functions.text import beacon_fields
+from siterank.functions.text import BEACON_FIELDS, parse_beacon_lines
 from siterank.functions.time import (
     bracket_day,
+    bracket_parts,
     bracket_time,
     compact_date,
     gateway_time,
@@ -22,14 +23,16 @@ from siterank.functions.time import (
 )
 
 __all__ = [
-    "beacon_fields",
+    "BEACON_FIELDS",
     "bracket_day",
+    "bracket_parts",
     "bracket_time",
     "compact_date",
     "gateway_time",
     "ipv4_number",
     "is_ipv4",
     "is_ipv4_with_port",
+    "parse_beacon_lines",
     "parse_compact_date",
     "strip_blanks",
     "utc_day",

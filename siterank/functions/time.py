@@ -10,15 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A gateway start time: date, a space, clock time and an optional fraction.
-GATEWAY_TIME_PATTERN = (
-    r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.[0-9]+)?$"
-)
+GATEWAY_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?$"
 
-# The bracketed access-log time: [dd/Mon/yyyy:HH:mm:ss ...] after the first '['.
-BRACKET_DAY_PATTERN = r"^[^\[]*\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4})"
-BRACKET_TIME_PATTERN = (
-    r"^[^\[]*\[[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:([0-9]{2}):([0-9]{2}):([0-9]{2})"
-)
+# The bracketed access-log time after the first '[': dd/Mon/yyyy:HH:mm:ss.
+BRACKET_DAY_SHAPE = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}"
+BRACKET_TIME_SHAPE = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
 def _col(c: Column | str) -> Column:
@@ -26,36 +22,59 @@ def _col(c: Column | str) -> Column:
 
 
 def gateway_time(c: Column | str) -> Column:
-    """Parse ``yyyy-MM-dd HH:mm:ss[.fraction]`` as UTC, cut to whole seconds."""
+    """Parse ``yyyy-MM-dd HH:mm:ss[.fraction]`` as UTC, cut to whole seconds.
+
+    One pattern check validates the layout; the fields then sit at fixed
+    positions and are cut out with ``substring``.
+    """
     x = _col(c)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(x, GATEWAY_TIME_PATTERN, i).try_cast("int")
+    def part(pos: int, length: int) -> Column:
+        return F.substring(x, pos, length).try_cast("int")
 
     stamp = F.try_make_timestamp(
-        part(1), part(2), part(3), part(4), part(5), part(6), F.lit("UTC")
+        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2), F.lit("UTC")
     )
     return F.when(x.rlike(GATEWAY_TIME_PATTERN), stamp)
 
 
+# English month abbreviations, lowercase, mapped to month numbers.
+MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+
+
+def _bracket(line: Column) -> Column:
+    """The 20 characters after the first '[': ``dd/Mon/yyyy:HH:mm:ss``."""
+    at = F.instr(line, "[")
+    return F.when(at > 0, line.substr(at + 1, F.lit(20)))
+
+
+def _month(text: Column) -> Column:
+    names = F.create_map(*(v for i, m in enumerate(MONTHS) for v in (F.lit(m), F.lit(i + 1))))
+    return F.try_element_at(names, F.lower(F.substring(text, 4, 3)))
+
+
+def _bracket_stamp(text: Column, with_clock: bool) -> Column:
+    def num(pos: int, length: int) -> Column:
+        return F.substring(text, pos, length).try_cast("int")
+
+    clock = (num(13, 2), num(16, 2), num(19, 2)) if with_clock else (F.lit(0), F.lit(0), F.lit(0))
+    stamp = F.try_make_timestamp(num(8, 4), _month(text), num(1, 2), *clock, F.lit("UTC"))
+    shape = BRACKET_TIME_SHAPE if with_clock else BRACKET_DAY_SHAPE
+    return F.when(text.rlike(shape), stamp)
+
+
 def bracket_day(line: Column | str) -> Column:
-    """The ``dd/Mon/yyyy`` date right after the first '[' of a log line."""
-    text = F.regexp_extract(_col(line), BRACKET_DAY_PATTERN, 1)
-    return F.try_to_date(text, "dd/MMM/yyyy")
+    """The ``dd/Mon/yyyy`` date right after the first '[' of a log line.
+
+    The month is an English abbreviation in any case; an impossible date is
+    null.
+    """
+    return utc_day(_bracket_stamp(_bracket(_col(line)), with_clock=False))
 
 
 def bracket_time(line: Column | str, day: Column | None = None) -> Column:
     """The bracketed date and clock time read as UTC; the offset is ignored."""
-    x = _col(line)
-    d = bracket_day(x) if day is None else day
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(x, BRACKET_TIME_PATTERN, i).try_cast("int")
-
-    stamp = F.try_make_timestamp(
-        F.year(d), F.month(d), F.dayofmonth(d), part(1), part(2), part(3), F.lit("UTC")
-    )
-    return F.when(d.isNotNull() & x.rlike(BRACKET_TIME_PATTERN), stamp)
+    return _bracket_stamp(_bracket(_col(line)), with_clock=True)
 
 
 def utc_day(ts: Column | str) -> Column:
@@ -78,3 +97,9 @@ def parse_compact_date(text: Column | str) -> Column:
     """Exactly eight digits ``yyyyMMdd`` forming a real date, else null."""
     x = _col(text)
     return F.when(x.rlike(r"^[0-9]{8}$"), F.try_to_date(x, "yyyyMMdd"))
+
+
+def bracket_parts(line: Column | str) -> list[Column]:
+    """``ts`` and ``day`` columns of a log line's bracketed time."""
+    x = _col(line)
+    return [bracket_time(x).alias("ts"), bracket_day(x).alias("day")]

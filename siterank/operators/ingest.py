@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siterank.config import GATEWAY_COLUMNS, SEARCH_ENGINES
-from siterank.functions.text import beacon_fields
+from siterank.functions.text import BEACON_FIELDS, parse_beacon_lines
 from siterank.functions.time import gateway_time, utc_day, utc_midnight
 from siterank.operators.sites import SuffixRules, add_sites
 
@@ -76,17 +76,15 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 
 def extract_beacon_hits(lines: DataFrame, line: str = "line") -> DataFrame:
     """Typed fields of every beacon line; fields that cannot be read are null."""
-    fields = beacon_fields(line)
-    names = ("ts", "day", "ip", "url", "path", "host", "referrer", "user_agent")
-    return lines.select(*(fields[n].alias(n) for n in names))
+    return parse_beacon_lines(lines, line).select(*BEACON_FIELDS)
 
 
 def _with_beacon_sites(lines: DataFrame, rules: SuffixRules, keep_line: bool) -> DataFrame:
-    fields = beacon_fields("line")
-    cols = [fields[n].alias(n) for n in ("ts", "day", "ip", "host", "referrer", "user_agent")]
-    if keep_line:
-        cols.append(F.col("line"))
-    return add_sites(lines.select(*cols), "host", rules)
+    keep = ("line",) if keep_line else ()
+    parsed = parse_beacon_lines(lines, "line", keep=keep).select(
+        *keep, "ts", "day", "ip", "host", "referrer", "user_agent"
+    )
+    return add_sites(parsed, "host", rules)
 
 
 def clean_beacon(lines: DataFrame, rules: SuffixRules) -> DataFrame:

@@ -17,9 +17,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siterank.config import MAX_BROADCAST_ROWS
 from siterank.config import log_type_id as _log_type_id
 from siterank.functions.net import is_ipv4, is_ipv4_with_port
-from siterank.session import bounded
+from siterank.session import bounded, materialize
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,10 @@ class SuffixRules:
 def suffix_rules(suffixes: DataFrame) -> SuffixRules:
     """Index a table of suffix rules (column ``rule``).
 
-    Empty rows and comments starting with ``//`` are ignored.
+    Empty rows and comments starting with ``//`` are ignored. The index is
+    stored once in the checkpoint folder, so the joins for each suffix depth
+    read it instead of recomputing it, and is broadcast when its row count is
+    within the bound.
     """
     rule = F.lower(F.trim(F.col("rule")))
     clean = suffixes.select(rule.alias("rule")).where(
@@ -66,9 +70,15 @@ def suffix_rules(suffixes: DataFrame) -> SuffixRules:
             F.bool_or("exc").alias("exc"),
         )
     )
-    row = keys.agg(F.max(F.size(F.split("key", r"\.", -1))).alias("d")).first()
+    if suffixes.isStreaming:
+        raise ValueError("suffix rules must be a static table")
+    keys = materialize(keys)
+    row = keys.agg(
+        F.max(F.size(F.split("key", r"\.", -1))).alias("d"), F.count(F.lit(1)).alias("n")
+    ).first()
     depth = int(row["d"] or 0) if row is not None else 0
-    return SuffixRules(bounded(keys, what="suffix rules"), depth)
+    rows = int(row["n"] or 0) if row is not None else 0
+    return SuffixRules(F.broadcast(keys) if rows <= MAX_BROADCAST_ROWS else keys, depth)
 
 
 def _label_count(name: Column) -> Column:
@@ -109,7 +119,7 @@ def with_suffix_depth(df: DataFrame, name: str, rules: SuffixRules, out: str) ->
     if rules.depth:
         top = rules.depth
         rule_depths.append(F.when(F.col(f"_sfx_w{top}") & (n > top), F.lit(top + 1)))
-    depth =F.coalesce(_greatest(exc_depths), _greatest(rule_depths), F.lit(0))
+    depth = F.coalesce(_greatest(exc_depths), _greatest(rule_depths), F.lit(0))
     return df.withColumn(out, depth).drop(*tmp)
 
 

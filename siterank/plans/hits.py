@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siterank.functions.text import parse_beacon_lines
 from siterank.operators.clients import ClientRules, add_client_labels
 from siterank.operators.ingest import (
     clean_beacon,
@@ -46,7 +47,8 @@ def beacon_hits(lines: DataFrame, rules: SuffixRules, clients: ClientRules,
     """
     hits = clean_beacon(lines, rules)
     hits = hits.withColumn("referrer_type", referrer_type("referrer", match))
-    hits = add_client_labels(hits, "user_agent", clients)
+    agents = None if lines.isStreaming else parse_beacon_lines(lines).select("user_agent")
+    hits = add_client_labels(hits, "user_agent", clients, agents_from=agents)
     hits = hits.withColumn("visitor_id", visitor_key("ip", "os", "browser"))
     if time_grain == "day":
         hits = day_grain(hits)
