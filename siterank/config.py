@@ -60,7 +60,7 @@ GATEWAY_DIMENSIONS = (
 UNKNOWN_CLIENT = "unknown"
 
 # Upper bound on rows of a lookup table that is broadcast to every task.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def log_type_id(log_type: str) -> int:

@@ -33,8 +33,15 @@ def gateway_hits(raw: DataFrame, rules: SuffixRules) -> DataFrame:
 
     Rows without a time, address or host are dropped; rows equal in (ts, ip,
     dst_ip, host) collapse; the raw host is then reduced to its site.
+
+    Clean rows are shuffled once, on (ts, ip). That partitioning serves the
+    deduplication and also the per-second visit counts of the scoring, whose
+    key (day, domain, ip, ts) contains both columns, so the scoring reuses
+    it instead of shuffling the hits again. One key holds the requests of
+    one address within one second, which keeps partitions even.
     """
-    hits = dedupe_gateway(clean_gateway(normalize_gateway(raw)))
+    clean = clean_gateway(normalize_gateway(raw))
+    hits = dedupe_gateway(clean.repartition("ts", "ip"))
     return add_sites(hits, "host", rules).select(*GATEWAY_HITS)
 
 
