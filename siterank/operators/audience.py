@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siterank.operators.sites import site_key
+from siterank.operators.sites import add_url_sites, site_key
 from siterank.session import bounded
 
 GROUP = ("log_type_id", "dimension", "day", "domain", "label")
@@ -103,3 +103,23 @@ def dimension_breakdown(hits: DataFrame, dictionary: DataFrame, dimension: str,
     return encode_labels(counts, dictionary).select(
         "log_type_id", "day", "site_id", "label", "id", "visitors"
     )
+
+
+def referrer_sites(hits: DataFrame, rules) -> DataFrame:
+    """Distinct visitors per day, site and referring site.
+
+    ``hits`` carries ``referrer`` and ``visitor_id``; the referrer is reduced
+    to a site like an untidy URL. Hits without a valid referring site, and
+    referrals from a site to itself, are left out.
+    """
+    reduced = add_url_sites(
+        hits.select("day", "domain", "visitor_id", "referrer"), "referrer", rules,
+        out="referring_site", status="_referrer_status",
+    )
+    return (
+        reduced.where(
+            F.col("referring_site").isNotNull() & (F.col("referring_site") != F.col("domain"))
+        )
+        .groupBy("day", "domain", "referring_site")
+        .agg(F.count_distinct("visitor_id").alias("visitors"))
+    )

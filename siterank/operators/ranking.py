@@ -174,3 +174,26 @@ def period_rank(scores: DataFrame) -> DataFrame:
         scores, [F.col("period_score").desc_nulls_last(), F.col("site_id").asc()]
     )
     return ranked.select("site_id", "period_score", "rank")
+
+
+def rank_movers(history: DataFrame) -> DataFrame:
+    """Per site, log type and stored day, the rank change since the previous stored day.
+
+    ``history`` carries a parsed ``day``; rows without one are left out and
+    repeated rows count once; of two ranks stored for one day, the better
+    (smaller) one counts. ``change`` is the previous rank minus this rank
+    (positive when the site climbed) and is null on a site's first stored
+    day. A window per (site, log type) holds at most one row per stored day.
+    """
+    rows = history.where(F.col("day").isNotNull()).select(
+        "target_site_id", "log_type_id", "day", "rank_num"
+    ).distinct()
+    per_day = rows.groupBy("target_site_id", "log_type_id", "day").agg(
+        F.min("rank_num").alias("rank_num")
+    )
+    w = Window.partitionBy("target_site_id", "log_type_id").orderBy("day")
+    return per_day.select(
+        "target_site_id", "log_type_id", "day", "rank_num",
+        F.lag("day").over(w).alias("previous_day"),
+        (F.lag("rank_num").over(w) - F.col("rank_num")).alias("change"),
+    )

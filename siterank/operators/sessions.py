@@ -131,3 +131,45 @@ def mean_session_duration(hits: DataFrame) -> DataFrame:
         "day", "domain",
         F.try_divide(F.col("dwell_seconds").cast("double"), F.col("sessions")).alias("seconds"),
     )
+
+
+def hourly_traffic(hits: DataFrame) -> DataFrame:
+    """Hits and distinct addresses per day, UTC hour (0-23) and site."""
+    hour = F.floor(F.pmod(F.unix_seconds("ts"), F.lit(86400)) / F.lit(3600)).cast("int")
+    per_visitor = hits.groupBy("day", hour.alias("hour"), "domain", "ip").agg(
+        F.count(F.lit(1)).alias("_hits")
+    )
+    return per_visitor.groupBy("day", "hour", "domain").agg(
+        F.sum("_hits").cast("bigint").alias("hits"), F.count("ip").alias("visitors")
+    )
+
+
+# Upper bounds, in seconds, of the session-length buckets; longer sessions
+# fall in the last, open bucket.
+SESSION_LENGTH_BOUNDS = (0, 60, 300, 900, 1800, 3600)
+
+
+def _bucket(seconds) -> object:
+    label = None
+    low = None
+    for bound in SESSION_LENGTH_BOUNDS:
+        name = f"{bound}s" if low is None else f"{low + 1}-{bound}s"
+        label = F.when(seconds <= bound, F.lit(name)) if label is None else label.when(
+            seconds <= bound, F.lit(name)
+        )
+        low = bound
+    return label.otherwise(F.lit(f">{SESSION_LENGTH_BOUNDS[-1]}s"))
+
+
+def session_lengths(hits: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Sessions per day and site by length bucket (seconds from first to last hit).
+
+    Buckets: 0s, 1-60s, 61-300s, 301-900s, 901-1800s, 1801-3600s, >3600s.
+    """
+    numbered = sessionize(hits, gap)
+    spans = numbered.groupBy("day", "domain", "ip", "session").agg(
+        (F.max(F.unix_seconds("ts")) - F.min(F.unix_seconds("ts"))).alias("_length")
+    )
+    return spans.groupBy("day", "domain", _bucket(F.col("_length")).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("sessions")
+    )

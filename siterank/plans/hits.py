@@ -46,11 +46,13 @@ def gateway_hits(raw: DataFrame, rules: SuffixRules) -> DataFrame:
 
 
 def beacon_hits(lines: DataFrame, rules: SuffixRules, clients: ClientRules,
-                match: str = "host", time_grain: str = "second") -> DataFrame:
+                match: str = "host", time_grain: str = "second",
+                with_referrer: bool = False) -> DataFrame:
     """Typed beacon hits with site, client labels, referrer type and visitor key.
 
     ``lines`` holds beacon request lines (column ``line``). Repeated lines
-    stay repeated. ``time_grain='day'`` stamps every hit at midnight.
+    stay repeated. ``time_grain='day'`` stamps every hit at midnight. With
+    ``with_referrer`` the decoded referrer is kept as a last column.
     """
     hits = clean_beacon(lines, rules)
     hits = hits.withColumn("referrer_type", referrer_type("referrer", match))
@@ -61,7 +63,7 @@ def beacon_hits(lines: DataFrame, rules: SuffixRules, clients: ClientRules,
         hits = day_grain(hits)
     elif time_grain != "second":
         raise ValueError(f"unknown time grain {time_grain!r}; use 'second' or 'day'")
-    return hits.select(*BEACON_HITS)
+    return hits.select(*BEACON_HITS, *(("referrer",) if with_referrer else ()))
 
 
 def marker_lines(log: DataFrame, marker: str = "GET /script.php") -> DataFrame:

@@ -239,6 +239,16 @@ def approx_daily_visitors(spark: SparkSession, tables: str) -> DataFrame:
     return est.select("day", "domain", F.least("_approx", "_views").cast("bigint").alias("approx_visitors"))
 
 
+def hourly_traffic(spark: SparkSession, tables: str) -> DataFrame:
+    """Gateway hits and distinct addresses per day, UTC hour and site."""
+    return S.hourly_traffic(_gateway(spark, tables))
+
+
+def session_lengths(spark: SparkSession, tables: str) -> DataFrame:
+    """Gateway sessions per day and site by length bucket."""
+    return S.session_lengths(_gateway(spark, tables))
+
+
 # Daily jobs ------------------------------------------------------------------
 
 def gateway_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -350,6 +360,14 @@ def audience_report(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("log_type_id", "dimension", "day", "site_id", "label", "id", "visitors")
 
 
+def referrer_sites(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct beacon visitors per day, site and referring site."""
+    hits = H.beacon_hits(
+        _lines(spark, tables), _rules(spark, tables), _clients(spark, tables), with_referrer=True
+    )
+    return A.referrer_sites(hits, _rules(spark, tables))
+
+
 def load_dimension(spark: SparkSession, tables: str) -> DataFrame:
     """The label dictionaries, normalized, the later line winning."""
     return _dictionary(spark, tables)
@@ -382,6 +400,11 @@ def history_window(spark: SparkSession, tables: str) -> DataFrame:
     return R.history_window(_history(spark, tables), 30)
 
 
+def rank_movers(spark: SparkSession, tables: str) -> DataFrame:
+    """Rank change of each stored site since its previous stored day."""
+    return R.rank_movers(_history(spark, tables))
+
+
 def history_days(spark: SparkSession, tables: str) -> DataFrame:
     """The valid days present in stored history, ascending."""
     return R.history_days(_history(spark, tables))

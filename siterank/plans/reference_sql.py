@@ -340,3 +340,41 @@ PERIOD_JOB_RECENT_SQL = (
     + _PERIOD.format(source="w").strip()
     + _RANKED
 )
+
+# Added traffic and history views ----------------------------------------------
+
+HOURLY_TRAFFIC_SQL = _with(
+    GATEWAY_HITS_CTES,
+    """SELECT day, CAST(hour(ts) AS INTEGER) AS hour, domain,
+              CAST(count(*) AS BIGINT) AS hits, CAST(count(DISTINCT ip) AS BIGINT) AS visitors
+       FROM hits GROUP BY day, hour(ts), domain""",
+)
+
+SESSION_LENGTHS_SQL = _with(
+    GATEWAY_HITS_CTES,
+    """SELECT day, domain,
+              CASE WHEN len = 0 THEN '0s' WHEN len <= 60 THEN '1-60s' WHEN len <= 300 THEN '61-300s'
+                   WHEN len <= 900 THEN '301-900s' WHEN len <= 1800 THEN '901-1800s'
+                   WHEN len <= 3600 THEN '1801-3600s' ELSE '>3600s' END AS bucket,
+              CAST(count(*) AS BIGINT) AS sessions
+       FROM (SELECT day, domain, ip, session,
+                    max(epoch_us(ts) // 1000000) - min(epoch_us(ts) // 1000000) AS len
+             FROM (SELECT day, domain, ip, ts,
+                          sum(CASE WHEN gap IS NULL OR gap > 1800 THEN 1 ELSE 0 END)
+                            OVER (PARTITION BY day, domain, ip ORDER BY ts) AS session
+                   FROM gaps)
+             GROUP BY day, domain, ip, session)
+       GROUP BY ALL""",
+)
+
+RANK_MOVERS_SQL = f"""
+WITH h AS (
+  SELECT target_site_id, log_type_id, {_HISTORY_DAY} AS day, min(rank_num) AS rank_num
+  FROM rank_history WHERE {_HISTORY_DAY} IS NOT NULL
+  GROUP BY target_site_id, log_type_id, day
+)
+SELECT target_site_id, log_type_id, day, rank_num,
+       lag(day) OVER w AS previous_day,
+       lag(rank_num) OVER w - rank_num AS change
+FROM h WINDOW w AS (PARTITION BY target_site_id, log_type_id ORDER BY day)
+"""

@@ -194,3 +194,62 @@ def breakdown(folder, dimension, column):
         else:
             missing.append((dimension, lab))
     return rows, missing
+
+
+def url_site(url, keys):
+    """A URL reduced to a site by the untidy-URL rules, or None when invalid."""
+    import regex
+
+    if url is None:
+        return None
+    text = re.sub(r"^[\x00-\x20]+|[\x00-\x20]+$", "", url)
+    text = re.sub(r"[\r\n]", "", text).lower()
+    if "//" in text:
+        text = text.split("//", 1)[1]
+    name = re.match(r"[^/ ?#&:]*", text).group(0)
+    if name.startswith("www."):
+        name = name[4:]
+    labels = name.split(".")
+    if len(labels) == 1:
+        return None
+    if len(labels) == 2:
+        return name
+    if any(re.search(r"^[-_]|[-_]$", lab) for lab in labels):
+        return None
+    if any(not regex.fullmatch(r"[\p{L}0-9_-]{1,63}", lab) for lab in labels) or re.match(
+        r"[0-9]", labels[-1]
+    ):
+        return name if IPV4.fullmatch(name) else None
+    reduced = site(name, keys)
+    return reduced if reduced != name or _has_suffix(name, keys) else None
+
+
+def _has_suffix(name, keys):
+    labels = name.split(".")
+    n = len(labels)
+    for d in range(1, n):
+        plain, wild, exc = keys.get(".".join(labels[n - d:]), (False, False, False))
+        if plain or exc or (wild and n >= d + 1):
+            return True
+    return False
+
+
+def referrer_sites(folder):
+    """Distinct visitors per (day, site, referring site), as the query defines them."""
+    keys = suffix_keys(table(folder, "suffixes"))
+    rules = table(folder, "client_rules")
+    groups = defaultdict(set)
+    for (line,) in table(folder, "beacon_log"):
+        if "GET /script.php" not in line:
+            continue
+        f = parse(line)
+        domain = site(f["host"], keys)
+        if f["day"] is None or f["ip"] is None or domain is None:
+            continue
+        ref = url_site(f["referrer"], keys)
+        if ref is None or ref == domain:
+            continue
+        browser = label(f["user_agent"], rules, "browser")
+        os_ = "unknown" if browser == "bot" else label(f["user_agent"], rules, "os")
+        groups[(f["day"], domain, ref)].add(f"{f['ip']}|{os_}|{browser}")
+    return [(day, domain, ref, len(v)) for (day, domain, ref), v in groups.items()]

@@ -87,3 +87,11 @@ def test_audience_report_agrees_with_single_dimensions(spark, small):
         for r in getattr(queries, f"visitors_by_{dim}")(spark, small).collect():
             singles[(dim, r.day, r.site_id, r.label, r.id, r.visitors)] += 1
     assert report == singles
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_referrer_sites(spark, data_dir, dataset):
+    folder = f"{data_dir}/{dataset}"
+    ours = spark_rows(queries.referrer_sites(spark, folder))
+    expected = rows(brute.referrer_sites(folder))
+    assert ours == expected, diff(ours, expected)
