@@ -97,10 +97,16 @@ def append_breakdown(breakdown: DataFrame, dimension: str, out: str) -> None:
 def append_unmatched(unmatched: DataFrame, dimension: str, out: str) -> None:
     """Append a dimension's labels without an id to its unmatched CSV folder.
 
-    A null label becomes an empty field and reads back as null.
+    Every field is quoted, so a null label is written as an empty field on a
+    line of its own (not as a blank line, which readers skip) and reads back
+    as null; an empty label reads back as null too.
     """
-    unmatched.select("value").write.mode("append").option("header", True).csv(
-        f"{out}/unmatched_{dimension}"
+    (
+        unmatched.select("value")
+        .write.mode("append")
+        .option("header", True)
+        .option("quoteAll", True)
+        .csv(f"{out}/unmatched_{dimension}")
     )
 
 
