@@ -38,10 +38,11 @@ def gateway_hits(raw: DataFrame, rules: SuffixRules) -> DataFrame:
     deduplication and also the per-second visit counts of the scoring, whose
     key (day, domain, ip, ts) contains both columns, so the scoring reuses
     it instead of shuffling the hits again. One key holds the requests of
-    one address within one second, which keeps partitions even.
+    one address within one second, which keeps partitions even. The visitor
+    column, a copy of the address, is added after the shuffle.
     """
-    clean = clean_gateway(normalize_gateway(raw))
-    hits = dedupe_gateway(clean.repartition("ts", "ip"))
+    clean = clean_gateway(normalize_gateway(raw)).drop("visitor_id")
+    hits = dedupe_gateway(clean.repartition("ts", "ip")).withColumn("visitor_id", F.col("ip"))
     return add_sites(hits, "host", rules).select(*GATEWAY_HITS)
 
 

@@ -21,10 +21,12 @@ from siterank.config import (
     check_formula,
     log_type_id,
 )
+from siterank.functions.time import compact_date
 from siterank.operators.audience import encode_labels, label_visitors, unmatched_labels
 from siterank.operators.blocklist import drop_blocklisted
 from siterank.operators.clients import ClientRules, client_rules
 from siterank.operators.geo import add_location
+from siterank.operators.ingest import beacon_rejects, rejected_rows
 from siterank.operators.ranking import (
     daily_rank,
     history_window,
@@ -34,6 +36,7 @@ from siterank.operators.ranking import (
 from siterank.operators.sessions import daily_score
 from siterank.operators.sites import SuffixRules, suffix_rules
 from siterank.plans.hits import beacon_hits, gateway_hits
+from siterank.session import materialize
 from siterank.sources.history import HISTORY_COLUMNS, scan_rank_history
 from siterank.sources.lookups import load_dimension
 from siterank.sources.sinks import (
@@ -44,7 +47,6 @@ from siterank.sources.sinks import (
     write_quarantine,
     write_rank_tables,
 )
-from siterank.functions.time import compact_date
 
 
 @dataclass(frozen=True)
@@ -121,12 +123,17 @@ def _stored_hits(spark: SparkSession, hits: DataFrame, out: str | None) -> DataF
 
 
 def _daily(spark: SparkSession, hits: DataFrame, log_type: str, dimensions, lookups: Lookups,
-           out: str | None, breakdowns: bool) -> DailyResult:
+           out: str | None, breakdowns: bool, rejects: DataFrame | None = None) -> DailyResult:
     stored = _stored_hits(spark, hits, out)
+    if out is not None and rejects is not None:
+        write_rejects(rejects, out)
     ranks = daily_rank(daily_score(stored), log_type)
     found = lost = None
     if breakdowns and lookups.dictionary is not None:
         counts = audience_counts(stored, dimensions, log_type, lookups.geo_ranges)
+        if out is not None:
+            # Written once per dimension below: store the grouped counts once.
+            counts = materialize(counts)
         found = encode_labels(counts, lookups.dictionary)
         lost = unmatched_labels(counts, lookups.dictionary)
     if out is not None:
@@ -143,14 +150,15 @@ def gateway_job(spark: SparkSession, raw: DataFrame, lookups: Lookups,
 
     Clean hits, drop blocklisted visitors (when a blocklist is given), score
     and rank each day's sites, and count visitors by country, province and
-    city. With ``out`` set, hits, rank tables and breakdowns are written
-    below it; ``out`` must not exist yet.
+    city. With ``out`` set, hits, rejected rows (quarantine), rank tables
+    and breakdowns are written below it; ``out`` must not exist yet.
     """
     check_formula(formula)
     hits = gateway_hits(raw, lookups.suffixes)
     if blocklist is not None:
         hits = drop_blocklisted(hits, blocklist)
-    return _daily(spark, hits, "gateway", GATEWAY_DIMENSIONS, lookups, out, breakdowns)
+    return _daily(spark, hits, "gateway", GATEWAY_DIMENSIONS, lookups, out, breakdowns,
+                  rejects=rejected_rows(raw))
 
 
 def beacon_job(spark: SparkSession, lines: DataFrame, lookups: Lookups,
@@ -167,7 +175,8 @@ def beacon_job(spark: SparkSession, lines: DataFrame, lookups: Lookups,
     hits = beacon_hits(lines, lookups.suffixes, lookups.clients, match, time_grain)
     if blocklist is not None:
         hits = drop_blocklisted(hits, blocklist)
-    return _daily(spark, hits, "beacon", BEACON_DIMENSIONS, lookups, out, breakdowns)
+    return _daily(spark, hits, "beacon", BEACON_DIMENSIONS, lookups, out, breakdowns,
+                  rejects=beacon_rejects(lines, lookups.suffixes))
 
 
 def write_rejects(rejects: DataFrame, out: str) -> str:
@@ -220,7 +229,7 @@ def merge_rank_history(history: DataFrame, daily_ranks: DataFrame) -> DataFrame:
     key = ["target_site_id", "log_type_id", "date"]
     keys = new.select(*key).distinct()
     kept = history.select(*HISTORY_COLUMNS).join(keys, key, "left_anti")
-    return kept.unionByName(new)
+    return kept.select(*HISTORY_COLUMNS).unionByName(new.select(*HISTORY_COLUMNS))
 
 
 def store_rank_history(merged: DataFrame, path: str) -> None:

@@ -378,3 +378,18 @@ SELECT target_site_id, log_type_id, day, rank_num,
        lag(rank_num) OVER w - rank_num AS change
 FROM h WINDOW w AS (PARTITION BY target_site_id, log_type_id ORDER BY day)
 """
+
+RANK_HISTORY_MERGE_SQL = _with(
+    _GATEWAY_JOB_CTES + """,
+new_rows AS (
+  SELECT site_id AS target_site_id, CAST(2 AS BIGINT) AS log_type_id, CAST(rank AS BIGINT) AS rank_num,
+         visitors AS daily_visitor_count, page_views AS daily_visit_count,
+         sessions AS daily_session_count, dwell_seconds AS daily_session_duration,
+         score AS rank_score, strftime(day, '%Y%m%d') AS date
+  FROM ranked
+)""",
+    """SELECT * FROM rank_history h
+       WHERE NOT EXISTS (SELECT 1 FROM new_rows n WHERE n.target_site_id = h.target_site_id
+                         AND n.log_type_id = h.log_type_id AND n.date = h.date)
+       UNION ALL SELECT * FROM new_rows""",
+)

@@ -72,9 +72,16 @@ def test_gateway_job_rerun_into_a_fresh_folder_is_identical(spark, small):
     block = read_table(spark, small, "blocklist")
     outs = [work_folder(spark, "gateway-run") for _ in range(2)]
     results = [jobs.gateway_job(spark, raw, lookups, blocklist=block, out=o) for o in outs]
-    for name in ("daily_rank", "site_directory", "breakdowns/country", "breakdowns/unmatched_city"):
-        first, second = (spark_rows(spark.read.option("header", True).csv(f"{o}/{name}")) for o in outs)
+    def read(folder, name):
+        if name == "quarantine":
+            return spark.read.parquet(f"{folder}/{name}")
+        return spark.read.option("header", True).csv(f"{folder}/{name}")
+
+    for name in ("daily_rank", "site_directory", "breakdowns/country", "breakdowns/unmatched_city",
+                 "quarantine"):
+        first, second = (spark_rows(read(o, name)) for o in outs)
         assert first == second, name
+    assert read(outs[0], "quarantine").count() == queries.rejected_rows(spark, small).count()
     assert spark_rows(results[0].daily_rank) == spark_rows(queries.gateway_job(spark, small))
 
 
