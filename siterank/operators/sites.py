@@ -98,10 +98,11 @@ def with_suffix_depth(df: DataFrame, name: str, rules: SuffixRules, out: str) ->
 
     The longest matching plain or wildcard rule wins; a matching exception
     rule wins over both and gives its key less the first label. No match
-    gives 0.
+    gives 0. The label count is computed once, as a column of its own.
     """
-    n = _label_count(F.col(name))
-    tmp = []
+    df = df.withColumn("_sfx_n", _label_count(F.col(name)))
+    n = F.col("_sfx_n")
+    tmp = ["_sfx_n"]
     exc_depths, rule_depths = [], []
     for d in range(1, rules.depth + 1):
         s, k, p, w, e = (f"_sfx_{x}{d}" for x in "skpwe")
@@ -120,12 +121,19 @@ def with_suffix_depth(df: DataFrame, name: str, rules: SuffixRules, out: str) ->
         top = rules.depth
         rule_depths.append(F.when(F.col(f"_sfx_w{top}") & (n > top), F.lit(top + 1)))
     depth = F.coalesce(_greatest(exc_depths), _greatest(rule_depths), F.lit(0))
-    return df.withColumn(out, depth).drop(*tmp)
+    return df.withColumn(f"{out}_labels", n).withColumn(out, depth).drop(*tmp)
 
 
-def _last_labels(name: Column, count: Column) -> Column:
-    labels = F.split(name, r"\.", -1)
-    return F.array_join(F.slice(labels, F.size(labels) - count + 1, count), ".")
+def _last_labels(name: str, count: str) -> Column:
+    """The last ``count`` dot-separated labels of column ``name``."""
+    return F.expr(f"substring_index({name}, '.', -({count}))")
+
+
+def _strip_port(h: Column) -> Column:
+    """``h`` without a trailing ``:digits``."""
+    tail = F.substring_index(h, ":", -1)
+    has_port = (F.instr(h, ":") > 0) & tail.rlike("^[0-9]+$")
+    return F.when(has_port, h.substr(F.lit(1), F.length(h) - F.length(tail) - 1)).otherwise(h)
 
 
 def add_sites(df: DataFrame, host: str, rules: SuffixRules, out: str = "domain") -> DataFrame:
@@ -138,18 +146,19 @@ def add_sites(df: DataFrame, host: str, rules: SuffixRules, out: str = "domain")
     """
     h = F.lower(F.col(host))
     df = df.withColumn("_site_h", h).withColumn(
-        "_site_name",
-        F.when(~is_ipv4_with_port("_site_h"), F.regexp_replace("_site_h", r":[0-9]+$", "")),
+        "_site_name", F.when(~is_ipv4_with_port("_site_h"), _strip_port(F.col("_site_h")))
     )
     df = with_suffix_depth(df, "_site_name", rules, "_site_depth")
     name, depth = F.col("_site_name"), F.col("_site_depth")
     site = (
         F.when(F.col("_site_h").isNull(), F.lit(None).cast("string"))
         .when(name.isNull(), F.col("_site_h"))
-        .when((depth > 0) & (_label_count(name) > depth), _last_labels(name, depth + 1))
+        .when((depth > 0) & (F.col("_site_depth_labels") > depth),
+              _last_labels("_site_name", "_site_depth + 1"))
         .otherwise(name)
     )
-    return df.withColumn(out, site).drop("_site_h", "_site_name", "_site_depth")
+    return df.withColumn(out, site).drop("_site_h", "_site_name", "_site_depth",
+                                         "_site_depth_labels")
 
 
 def attach_sites(hosts: DataFrame, rules: SuffixRules, host: str = "host") -> DataFrame:
@@ -185,7 +194,7 @@ def add_url_sites(df: DataFrame, url: str, rules: SuffixRules, out: str = "domai
     df = with_suffix_depth(df, "_url_name", rules, "_url_depth")
     nm, depth = F.col("_url_name"), F.col("_url_depth")
     labels = F.split(nm, r"\.", -1)
-    n = F.size(labels)
+    n = F.col("_url_depth_labels")
     edge = F.exists(labels, lambda lab: lab.rlike(r"^[-_]|[-_]$"))
     odd = F.exists(labels, lambda lab: ~lab.rlike(_LABEL_PATTERN)) | F.element_at(
         labels, -1
@@ -196,7 +205,7 @@ def add_url_sites(df: DataFrame, url: str, rules: SuffixRules, out: str = "domai
         .when(n == 2, nm)
         .when(edge, F.lit(None))
         .when(odd, F.when(is_ipv4(nm), nm))
-        .when((depth > 0) & (n > depth), _last_labels(nm, depth + 1))
+        .when((depth > 0) & (n > depth), _last_labels("_url_name", "_url_depth + 1"))
     )
     df = df.withColumn(out, site)
     df = df.withColumn(
@@ -205,7 +214,7 @@ def add_url_sites(df: DataFrame, url: str, rules: SuffixRules, out: str = "domai
         .when(F.col(out).isNull(), F.lit("invalid"))
         .otherwise(F.lit("ok")),
     )
-    return df.drop("_url_name", "_url_depth")
+    return df.drop("_url_name", "_url_depth", "_url_depth_labels")
 
 
 def sites_from_urls(urls: DataFrame, rules: SuffixRules, url: str = "url") -> DataFrame:
