@@ -1,4 +1,7 @@
-"""Site reduction, destinations, client labels and locations on hand-built rows."""
+"""Site reduction, destinations, client labels and locations on hand-built rows.
+
+Hosts, addresses and user agents below are made up for the tests.
+"""
 
 from __future__ import annotations
 
