@@ -35,7 +35,8 @@ def gateway_time(c: Column | str) -> Column:
     stamp = F.try_make_timestamp(
         part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2), F.lit("UTC")
     )
-    return F.when(x.rlike(GATEWAY_TIME_PATTERN), stamp)
+    # make_timestamp reads second 60 as the next minute; a clock never shows it.
+    return F.when(x.rlike(GATEWAY_TIME_PATTERN) & (part(18, 2) < 60), stamp)
 
 
 # English month abbreviations, lowercase, mapped to month numbers.
@@ -60,7 +61,8 @@ def _bracket_stamp(text: Column, with_clock: bool) -> Column:
     clock = (num(13, 2), num(16, 2), num(19, 2)) if with_clock else (F.lit(0), F.lit(0), F.lit(0))
     stamp = F.try_make_timestamp(num(8, 4), _month(text), num(1, 2), *clock, F.lit("UTC"))
     shape = BRACKET_TIME_SHAPE if with_clock else BRACKET_DAY_SHAPE
-    return F.when(text.rlike(shape), stamp)
+    valid = text.rlike(shape) & (num(19, 2) < 60) if with_clock else text.rlike(shape)
+    return F.when(valid, stamp)
 
 
 def bracket_day(line: Column | str) -> Column:

@@ -16,7 +16,9 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     """Create or reuse a session configured for the jobs.
 
     Times are handled in UTC, adaptive execution re-plans joins and partition
-    counts at run time, and skewed sort-merge joins are split.
+    counts at run time, skewed sort-merge joins are split, and checkpoint
+    files of DataFrames no longer referenced are removed (long-running
+    streams checkpoint their rankings once per batch).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -26,6 +28,7 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
     )
     if shuffle_partitions:

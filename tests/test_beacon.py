@@ -60,6 +60,7 @@ def test_bad_fields_give_nulls_and_no_failure(spark):
         _line(when="31/Feb/2024:10:15:00 +0000"),
         _line(when="05/Mzr/2024:10:15:00 +0000"),
         '192.0.2.7 - - [05/Jan/2024:10:1',
+        _line(when="05/Jan/2024:10:15:60 +0000"),
     ]
     rows = ingest.extract_beacon_hits(_lines(spark, lines)).collect()
     assert rows[0].url is None and rows[0].host == "shop.example.com"
@@ -68,6 +69,7 @@ def test_bad_fields_give_nulls_and_no_failure(spark):
     assert rows[3].day is None and rows[3].ts is None
     assert rows[4].day is None
     assert rows[5].day == dt.date(2024, 1, 5) and rows[5].ts is None and rows[5].url is None
+    assert rows[6].day == dt.date(2024, 1, 5) and rows[6].ts is None
 
 
 @pytest.mark.parametrize(

@@ -147,3 +147,25 @@ def test_kept_plus_rejected_scores_equal_input(spark, small):
     kept = ranking.valid_metrics(hist).count()
     rejected = ranking.rejected_scores(hist).count()
     assert kept + rejected == hist.count()
+
+
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        ("2025-03-04 07:48:16.216379", dt.datetime(2025, 3, 4, 7, 48, 16)),
+        ("2025-03-04 07:48:16", dt.datetime(2025, 3, 4, 7, 48, 16)),
+        ("2025-02-30 10:00:00.000001", None),
+        ("2025-03-32 10:00:00", None),
+        ("2025-03-04 24:00:00", None),
+        ("2025-03-04 10:00:60", None),
+        ("1741000000", None),
+        ("-", None),
+        ("", None),
+        (" 2025-03-04 07:48:16", None),
+    ],
+)
+def test_gateway_time(spark, text, expected):
+    from siterank.functions.time import gateway_time
+
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.select(gateway_time("t").alias("ts")).first().ts == expected
