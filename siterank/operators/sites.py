@@ -173,7 +173,7 @@ _LABEL_PATTERN = r"^[\p{L}0-9_-]{1,63}$"
 
 
 def add_url_sites(df: DataFrame, url: str, rules: SuffixRules, out: str = "domain",
-                  status: str = "status") -> DataFrame:
+                  status: str = "status", decode: bool = False) -> DataFrame:
     """Reduce untidy URLs in column ``url`` to sites, flagging invalid names.
 
     The text is trimmed, stripped of CR and LF and lowercased; the name
@@ -185,8 +185,15 @@ def add_url_sites(df: DataFrame, url: str, rules: SuffixRules, out: str = "domai
     is an IPv4 address. Other names are cut to their public suffix plus one
     label, and are invalid without a matching rule or a label before it.
     Invalid names give a null site and status ``invalid``.
+
+    With ``decode`` set, the URL is percent-decoded first and must carry a
+    scheme (``://``); a bad escape or a missing scheme is invalid.
     """
-    text = F.regexp_replace(F.col(url), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    source = F.col(url)
+    if decode:
+        decoded = F.try_url_decode(source)
+        source = F.when(decoded.contains("://"), decoded)
+    text = F.regexp_replace(source, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
     text = F.lower(F.regexp_replace(text, r"[\r\n]", ""))
     after = F.regexp_replace(text, r"^.*?//", "")
     name = F.regexp_replace(F.regexp_extract(after, r"^([^/ ?#&:]*)", 1), r"^www\.", "")
@@ -217,10 +224,11 @@ def add_url_sites(df: DataFrame, url: str, rules: SuffixRules, out: str = "domai
     return df.drop("_url_name", "_url_depth", "_url_depth_labels")
 
 
-def sites_from_urls(urls: DataFrame, rules: SuffixRules, url: str = "url") -> DataFrame:
+def sites_from_urls(urls: DataFrame, rules: SuffixRules, url: str = "url",
+                    decode: bool = False) -> DataFrame:
     """One row per distinct non-null URL: (url, domain, status)."""
     distinct = urls.select(F.col(url).alias("url")).where(F.col("url").isNotNull()).distinct()
-    return add_url_sites(distinct, "url", rules).select("url", "domain", "status")
+    return add_url_sites(distinct, "url", rules, decode=decode).select("url", "domain", "status")
 
 
 def add_destinations(df: DataFrame, ip_domains: DataFrame, rules: SuffixRules,

@@ -11,14 +11,28 @@ from pyspark.sql import functions as F
 from siterank.config import MAX_BROADCAST_ROWS
 
 
+# Hadoop's default compression codecs, plus the LZO codec bundled with Spark.
+_CODECS_WITH_LZO = (
+    "org.apache.hadoop.io.compress.DefaultCodec",
+    "org.apache.hadoop.io.compress.GzipCodec",
+    "org.apache.hadoop.io.compress.BZip2Codec",
+    "org.apache.hadoop.io.compress.DeflateCodec",
+    "org.apache.hadoop.io.compress.SnappyCodec",
+    "org.apache.hadoop.io.compress.Lz4Codec",
+    "org.apache.hadoop.io.compress.ZStandardCodec",
+    "io.airlift.compress.lzo.LzopCodec",
+)
+
+
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  app_name: str = "siterank") -> SparkSession:
+                  app_name: str = "siterank", lzo: bool = False) -> SparkSession:
     """Create or reuse a session configured for the jobs.
 
     Times are handled in UTC, adaptive execution re-plans joins and partition
     counts at run time, skewed sort-merge joins are split, and checkpoint
     files of DataFrames no longer referenced are removed (long-running
-    streams checkpoint their rankings once per batch).
+    streams checkpoint their rankings once per batch). With ``lzo`` set,
+    ``.lzo`` log files are read (and can be written) like gzip files.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -33,6 +47,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if lzo:
+        builder = builder.config("spark.hadoop.io.compression.codecs", ",".join(_CODECS_WITH_LZO))
     return builder.getOrCreate()
 
 

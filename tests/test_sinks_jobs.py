@@ -115,3 +115,16 @@ def test_browser_labels_are_never_null(spark, small):
         queries._beacon(spark, small), [("browser", "browser")], 1
     )
     assert counts.where("label is null").count() == 0
+
+
+def test_lzo_files_read_like_gzip(data_dir, tmp_path):
+    import subprocess
+    import sys
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    done = subprocess.run(
+        [sys.executable, "-m", "tests.lzo_round_trip", f"{data_dir}/sf0.001", str(tmp_path)],
+        cwd=root, capture_output=True, text=True, timeout=600,
+    )
+    counts = done.stdout.strip().splitlines()[-1].split()
+    assert counts[0] == counts[1] and counts[2:] == ["0", "0"], done.stderr[-2000:]

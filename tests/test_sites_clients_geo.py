@@ -173,3 +173,18 @@ def test_geolocate_plan_is_a_hash_join(spark, ranges):
     plan = geo.geolocate(df, ranges)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert "NestedLoop" not in plan
+
+
+@pytest.mark.parametrize(
+    "url, domain, status",
+    [
+        ("https%3A%2F%2Fshop.kalomira.example.com%2Fcart", "kalomira.example.com", "ok"),
+        ("https://shop.kalomira.example.com/cart", "kalomira.example.com", "ok"),
+        ("shop.kalomira.example.com%2Fcart", None, "invalid"),
+        ("https%3A%2F%2Fshop.kalomira.example.com%ZZ", None, "invalid"),
+    ],
+)
+def test_sites_from_encoded_urls(spark, rules, url, domain, status):
+    df = spark.createDataFrame([(url,)], "url string")
+    got = sites.sites_from_urls(df, rules, decode=True).collect()
+    assert [(r.domain, r.status) for r in got] == [(domain, status)]
