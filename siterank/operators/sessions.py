@@ -173,3 +173,21 @@ def session_lengths(hits: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFram
     return spans.groupBy("day", "domain", _bucket(F.col("_length")).alias("bucket")).agg(
         F.count(F.lit(1)).alias("sessions")
     )
+
+
+def site_retention(hits: DataFrame, days: int = 7) -> DataFrame:
+    """Per day and site: visitors, and how many also visited in the previous ``days`` days.
+
+    Hits are reduced to distinct (domain, ip, day) first; a window over each
+    visitor's days on a site then finds the previous visit day, so a window
+    partition holds at most one row per calendar day.
+    """
+    visits = hits.select("domain", "ip", "day").where(F.col("ip").isNotNull()).distinct()
+    w = Window.partitionBy("domain", "ip").orderBy("day")
+    back = F.datediff(F.col("day"), F.lag("day").over(w))
+    marked = visits.withColumn("_returning", back.isNotNull() & (back <= days))
+    return marked.groupBy("day", "domain").agg(
+        F.count(F.lit(1)).alias("visitors"),
+        F.count_if("_returning").alias("returning_visitors"),
+        (F.count_if("_returning") / F.count(F.lit(1))).alias("returning_share"),
+    )

@@ -249,6 +249,11 @@ def session_lengths(spark: SparkSession, tables: str) -> DataFrame:
     return S.session_lengths(_gateway(spark, tables))
 
 
+def site_retention(spark: SparkSession, tables: str) -> DataFrame:
+    """Gateway visitors per day and site, and those back within seven days."""
+    return S.site_retention(_gateway(spark, tables))
+
+
 # Daily jobs ------------------------------------------------------------------
 
 def gateway_job(spark: SparkSession, tables: str) -> DataFrame:

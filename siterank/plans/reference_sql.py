@@ -393,3 +393,16 @@ new_rows AS (
                          AND n.log_type_id = h.log_type_id AND n.date = h.date)
        UNION ALL SELECT * FROM new_rows""",
 )
+
+SITE_RETENTION_SQL = _with(
+    GATEWAY_HITS_CTES,
+    """SELECT day, domain, CAST(count(*) AS BIGINT) AS visitors,
+              CAST(count_if(back) AS BIGINT) AS returning_visitors,
+              count_if(back) / count(*) AS returning_share
+       FROM (SELECT v.day, v.domain,
+                    EXISTS (SELECT 1 FROM (SELECT DISTINCT domain, ip, day FROM hits) p
+                            WHERE p.domain = v.domain AND p.ip = v.ip
+                              AND p.day < v.day AND p.day >= v.day - INTERVAL 7 DAY) AS back
+             FROM (SELECT DISTINCT domain, ip, day FROM hits) v)
+       GROUP BY day, domain""",
+)
