@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siterank.functions.text import parse_beacon_lines
+from siterank.operators.blocklist import drop_blocklisted
 from siterank.operators.clients import ClientRules, add_client_labels
 from siterank.operators.ingest import (
     clean_beacon,
@@ -28,7 +29,8 @@ GATEWAY_HITS = ("ts", "day", "ip", "visitor_id", "dst_ip", "host", "domain")
 BEACON_HITS = ("ts", "day", "ip", "visitor_id", "domain", "browser", "os", "referrer_type")
 
 
-def gateway_hits(raw: DataFrame, rules: SuffixRules) -> DataFrame:
+def gateway_hits(raw: DataFrame, rules: SuffixRules, blocklist: DataFrame | None = None
+                 ) -> DataFrame:
     """Clean, deduplicated gateway hits with their site.
 
     Rows without a time, address or host are dropped; rows equal in (ts, ip,
@@ -40,8 +42,14 @@ def gateway_hits(raw: DataFrame, rules: SuffixRules) -> DataFrame:
     it instead of shuffling the hits again. One key holds the requests of
     one address within one second, which keeps partitions even. The visitor
     column, a copy of the address, is added after the shuffle.
+
+    With a ``blocklist``, listed addresses are removed before the shuffle:
+    all rows of a deduplication group share one address, so the hits are
+    the same as removing them afterwards, and fewer rows move.
     """
     clean = clean_gateway(normalize_gateway(raw)).drop("visitor_id")
+    if blocklist is not None:
+        clean = drop_blocklisted(clean, blocklist)
     hits = dedupe_gateway(clean.repartition("ts", "ip")).withColumn("visitor_id", F.col("ip"))
     return add_sites(hits, "host", rules).select(*GATEWAY_HITS)
 

@@ -154,9 +154,7 @@ def gateway_job(spark: SparkSession, raw: DataFrame, lookups: Lookups,
     and breakdowns are written below it; ``out`` must not exist yet.
     """
     check_formula(formula)
-    hits = gateway_hits(raw, lookups.suffixes)
-    if blocklist is not None:
-        hits = drop_blocklisted(hits, blocklist)
+    hits = gateway_hits(raw, lookups.suffixes, blocklist)
     return _daily(spark, hits, "gateway", GATEWAY_DIMENSIONS, lookups, out, breakdowns,
                   rejects=rejected_rows(raw))
 

@@ -102,8 +102,10 @@ def gateway_hits(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def drop_blocklisted(spark: SparkSession, tables: str) -> DataFrame:
-    """Gateway hits without blocklisted visitor addresses."""
-    return B.drop_blocklisted(_gateway(spark, tables), _t(spark, tables, "blocklist"))
+    """Gateway hits without blocklisted visitor addresses (removed before deduplication)."""
+    return H.gateway_hits(
+        _t(spark, tables, "gateway_log"), _rules(spark, tables), _t(spark, tables, "blocklist")
+    )
 
 
 def blocklist_impact(spark: SparkSession, tables: str) -> DataFrame:
