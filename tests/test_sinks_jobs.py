@@ -128,3 +128,14 @@ def test_lzo_files_read_like_gzip(data_dir, tmp_path):
     )
     counts = done.stdout.strip().splitlines()[-1].split()
     assert counts[0] == counts[1] and counts[2:] == ["0", "0"], done.stderr[-2000:]
+
+
+def test_replayed_stream_batch_appends_nothing(spark, small):
+    from siterank.streaming.gateway import append_new_hits
+
+    batch = queries.gateway_hits(spark, small)
+    table = work_folder(spark, "replay-hits")
+    append_new_hits(batch, table)
+    first = spark.read.parquet(table).count()
+    append_new_hits(batch, table)
+    assert spark.read.parquet(table).count() == first == batch.count()
