@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pytest
@@ -95,3 +96,42 @@ def test_referrer_sites(spark, data_dir, dataset):
     ours = spark_rows(queries.referrer_sites(spark, folder))
     expected = rows(brute.referrer_sites(folder))
     assert ours == expected, diff(ours, expected)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_sites_from_urls(spark, data_dir, dataset):
+    folder = f"{data_dir}/{dataset}"
+    keys = brute.suffix_keys(brute.table(folder, "suffixes"))
+    urls = {r[9] for r in brute.table(folder, "gateway_log") if r[9] is not None}
+    expected = []
+    for url in urls:
+        site = brute.url_site(url, keys)
+        expected.append((url, site, "ok" if site is not None else "invalid"))
+    ours = spark_rows(queries.sites_from_urls(spark, folder))
+    assert ours == rows(expected), diff(ours, rows(expected))
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_resolve_destinations(spark, data_dir, dataset):
+    folder = f"{data_dir}/{dataset}"
+    keys = brute.suffix_keys(brute.table(folder, "suffixes"))
+    latest = {}
+    for line_no, ip, domain in brute.table(folder, "ip_domains"):
+        ip2, dom2 = ip.strip(" \t").lower(), domain.strip(" \t").lower()
+        if ip2 and dom2 and (ip2 not in latest or line_no > latest[ip2][0]):
+            latest[ip2] = (line_no, dom2)
+    ip_port = re.compile(brute.IPV4.pattern + r"(?::([0-9]+))?")
+    expected = []
+    for dst, host in {(r[2], r[3]) for r in brute.table(folder, "gateway_log")}:
+        m = None if host is None else ip_port.fullmatch(host)
+        if dst is None or dst == "":
+            site = None
+        elif m and (m.group(1) is None or int(m.group(1)) <= 65535):
+            site = host
+        elif host is None:
+            site = latest.get(dst, (0, None))[1]
+        else:
+            site = brute.url_site(host, keys)
+        expected.append((dst, host, site))
+    ours = spark_rows(queries.resolve_destinations(spark, folder))
+    assert ours == rows(expected), diff(ours, rows(expected))
