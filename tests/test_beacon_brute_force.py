@@ -1,4 +1,4 @@
-"""Beacon queries compared with a plain-Python restatement on small tables."""
+"""Queries without reference SQL compared with a plain-Python restatement on small tables."""
 
 from __future__ import annotations
 
@@ -135,3 +135,49 @@ def test_resolve_destinations(spark, data_dir, dataset):
         expected.append((dst, host, site))
     ours = spark_rows(queries.resolve_destinations(spark, folder))
     assert ours == rows(expected), diff(ours, rows(expected))
+
+
+def _marker_lines(folder):
+    return [line for (line,) in brute.table(folder, "beacon_log") if "GET /script.php" in line]
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_extract_beacon_hits(spark, data_dir, dataset):
+    folder = f"{data_dir}/{dataset}"
+    expected = []
+    for line in _marker_lines(folder):
+        f = brute.parse(line)
+        url = brute.decode(brute.first(r"\?url=([^&]*)", line))
+        path = url
+        if url is not None and url.count("/") >= 3:
+            path = url.split("/", 3)[3]
+        expected.append((f["ts"], f["day"], f["ip"], url, path, f["host"], f["referrer"],
+                         f["user_agent"]))
+    ours = spark_rows(queries.extract_beacon_hits(spark, folder))
+    assert ours == rows(expected), diff(ours, rows(expected))
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_classify_referrers(spark, data_dir, dataset):
+    folder = f"{data_dir}/{dataset}"
+    refs = {brute.parse(line)["referrer"] for line in _marker_lines(folder)} - {None}
+    expected = [(r, brute.referrer_type(r)) for r in refs]
+    ours = spark_rows(queries.classify_referrers(spark, folder))
+    assert ours == rows(expected), diff(ours, rows(expected))
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_beacon_rejects(spark, data_dir, dataset):
+    folder = f"{data_dir}/{dataset}"
+    keys = brute.suffix_keys(brute.table(folder, "suffixes"))
+    expected = []
+    for line in _marker_lines(folder):
+        f = brute.parse(line)
+        if f["day"] is None:
+            expected.append((line, "no_day"))
+        elif f["ip"] is None:
+            expected.append((line, "no_ip"))
+        elif brute.site(f["host"], keys) is None:
+            expected.append((line, "no_domain"))
+    ours = spark_rows(queries.beacon_rejects(spark, folder))
+    assert ours == rows(expected), diff(ours, rows(expected))
