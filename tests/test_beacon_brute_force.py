@@ -181,3 +181,23 @@ def test_beacon_rejects(spark, data_dir, dataset):
             expected.append((line, "no_domain"))
     ours = spark_rows(queries.beacon_rejects(spark, folder))
     assert ours == rows(expected), diff(ours, rows(expected))
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_identify_visitors(spark, data_dir, dataset):
+    folder = f"{data_dir}/{dataset}"
+    seen = {(h["ip"], h["browser"], h["os"]) for h in brute.beacon_hits(folder)}
+    expected = [(ip, b, o, f"{ip}|{o}|{b}") for ip, b, o in seen]
+    ours = spark_rows(queries.identify_visitors(spark, folder))
+    assert ours == rows(expected), diff(ours, rows(expected))
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_encode_dimension(spark, data_dir, dataset):
+    folder = f"{data_dir}/{dataset}"
+    expected = []
+    for dim, col in (("browser", "browser"), ("os", "os"), ("referrer", "referrer_type")):
+        for log_type, day, site, label, id_, visitors in brute.breakdown(folder, dim, col)[0]:
+            expected.append((dim, log_type, day, site, label, id_, visitors))
+    ours = spark_rows(queries.encode_dimension(spark, folder))
+    assert ours == rows(expected), diff(ours, rows(expected))
