@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siterank.llm import chat, decontaminate, licenses, secrets
+from siterank.llm import chat, decontaminate, licenses, near_duplicates as copies, secrets
 from siterank.session import work_folder
 
 
@@ -70,3 +70,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         _digest(F.col("items")).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their word pairs; one of each is kept."""
+    found = copies.near_duplicates(_table(spark, folder, "documents"), width=2, percent=80)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
