@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siterank.llm import chat, decontaminate, licenses, near_duplicates as copies, secrets
+from siterank.llm import chat, decontaminate, languages, licenses, neighbours, ngrams, repeats, secrets
+from siterank.llm import near_duplicates as copies
+from siterank.llm import sentencepiece as pieces
 from siterank.session import work_folder
 
 
@@ -76,3 +80,46 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their word pairs; one of each is kept."""
     found = copies.near_duplicates(_table(spark, folder, "documents"), width=2, percent=80)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def _share(id_col: str, parts: int) -> Column:
+    """The part of ``parts`` that a row falls into by its id."""
+    return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit("")).cast("binary")) % parts
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probabilities of every document; a seventh of them is held out of the training."""
+    held_out = _share("doc_id", 7) == 2
+    scored = ngrams.score_texts(_table(spark, folder, "documents"), training=~held_out)
+    return scored.withColumn("held_out", held_out)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a fifth of them is held out of the training."""
+    documents = _table(spark, folder, "documents")
+    held_out = _share("doc_id", 5) == 0
+    langs, weights = languages.learn_languages(documents.where(~held_out))
+    return languages.predict_languages(documents, langs, weights).withColumn("held_out", held_out)
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that repeat."""
+    return repeats.repeated_spans(_table(spark, folder, "documents"))
+
+
+def tokenizer_model() -> str:
+    """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document and the text they decode to."""
+    vocabulary = pieces.load_vocabulary(tokenizer_model())
+    encoded = pieces.encode(_table(spark, folder, "documents"), vocabulary)
+    return pieces.decode(encoded, vocabulary).withColumn("n_tokens", F.size("token_ids"))

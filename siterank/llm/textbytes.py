@@ -43,6 +43,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def byte_codes(data: np.ndarray) -> np.ndarray:
+    """The random value of each byte."""
+    return _codes[data]
+
+
+def unshift(n: int) -> np.ndarray:
+    """Factors that make the hash of a part independent of where it begins."""
+    return powers(n, pow(_BASE, -1, 2**64))
+
+
 def part_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                 fold_case: bool = False) -> np.ndarray:
     """Hash of each ``data[start:end]``; equal strings have equal hashes wherever they stand."""
@@ -50,7 +60,7 @@ def part_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
     values *= powers(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(values, out=sums[1:])
-    shift = powers(len(data) + 1, pow(_BASE, -1, 2**64))
+    shift = unshift(len(data) + 1)
     return mix((sums[ends] - sums[starts]) * shift[starts] + (ends - starts).astype(np.uint64))
 
 
