@@ -6,6 +6,10 @@ hold *runs* of values that follow each other: texts in one list are candidates.
 The union of two sketches estimates their similarity, and what passes is
 confirmed on the full sets.
 
+Similar texts share several runs. If they share at least ``t``, one of these is
+left when each text gives up its ``t - 1`` most common runs. That removes the
+long lists that common lines and phrases would make, and loses no candidate.
+
 Lists are never expanded into all pairs of similar texts. Texts with equal sets
 are one class from the start. Then each class is compared with the smallest one
 that shares a run with it. Only pairs of classes that are still in different
@@ -19,23 +23,24 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siterank.llm.components import connected_components
 from siterank.llm.textbytes import mix, pieces, powers, word_hashes
 from siterank.session import work_folder
 
-SKETCH = 64
+SKETCH = 128
 
 # Sets of at most SMALL shingles use runs of 2 values, those of at least MEDIUM
-# runs of 4. With these sizes, similar small sets always share a run. For larger
-# ones at similarity 0.8, the chance that none of 64 places begins a common run
-# of 4 is below one in a million.
-SMALL, MEDIUM = 26, 20
+# runs of 4. Of n shingles in either set at similarity 0.8, similar small sets
+# share at least 0.6 n - 1 runs of 2 or 0.2 n - 3 runs of 4. Sketches of larger
+# ones share about 50 runs of 4, and hardly ever fewer than SURE.
+SMALL, MEDIUM, SURE = 26, 20, 6
 
-# How far below the threshold an estimate may lie; exact comparison follows.
-MARGIN = 0.25
+# How far below the threshold an estimate may lie, over four standard deviations;
+# exact comparison follows.
+MARGIN = 0.15
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, width: int) -> Iterator[np.ndarray]:
@@ -73,9 +78,12 @@ def _sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
 
 
 def _run_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per class and run of its sketch."""
+    """One row per class and run of its sketch.
+
+    ``spare`` is ten times the number of runs to give up plus the length of the runs.
+    """
     for batch in batches:
-        ids, sizes, keys = [], [], []
+        ids, sizes, keys, spare = [], [], [], []
         for row, n, sketch in zip(*(batch.column(c).to_pylist() for c in (
                 "id", "n_shingles", "sketch")), strict=True):
             values = np.array(sketch, np.int64).view(np.uint64)
@@ -87,10 +95,12 @@ def _run_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 keys.append(mix(total).view(np.int64))
                 ids.append(np.full(places, row))
                 sizes.append(np.full(places, n))
+                certain = 3 * n // 5 - 1 if length == 2 else min(n // 5 - 3, SURE)
+                spare.append(np.full(places, 10 * max(certain - 1, 0) + length))
         if keys:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(x).astype(np.int64)) for x in (keys, ids, sizes)],
-                names=["key", "id", "n"])
+                [pa.array(np.concatenate(x).astype(np.int64)) for x in (keys, ids, sizes, spare)],
+                names=["key", "id", "n", "spare"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -152,10 +162,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"),
         F.first("sketch").alias("sketch")), "classes")
     runs = classes.select("id", "n_shingles", "sketch").mapInArrow(
-        _run_keys, "key long, id long, n long")
+        _run_keys, "key long, id long, n long, spare long")
     shared = runs.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("size")).where(
-        "size > 1").drop("size")
-    lists = store(runs.join(shared, "key"), "lists")
+        "size > 1")
+    commonest = Window.partitionBy("id", "spare").orderBy(F.desc("size"), "key")
+    lists = store(runs.join(shared, "key").withColumn("place", F.row_number().over(commonest)).where(
+        F.col("place") > F.floor(F.col("spare") / 10)).select("key", "id", "n", "first"), "lists")
 
     nearest = lists.where("id <> first").groupBy("id", "first").count().groupBy("id").agg(
         F.max_by("first", F.struct("count", -F.col("first"))).alias("b"))
