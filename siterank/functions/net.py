@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # One IPv4 octet: a decimal integer from 0 to 255, at most three digits.
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|0?[0-9]?[0-9])"
-IPV4_PATTERN = f"^{_OCTET}(?:\\.{_OCTET}){{3}}$"
-IPV4_PORT_PATTERN = f"^{_OCTET}(?:\\.{_OCTET}){{3}}(?::[0-9]+)?$"
+IPV4_PATTERN = f"^{_OCTET}(?:\\.{_OCTET}){{3}}\\z"
+IPV4_PORT_PATTERN = f"^{_OCTET}(?:\\.{_OCTET}){{3}}(?::[0-9]+)?\\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -34,7 +34,7 @@ def is_ipv4_with_port(c: Column | str, max_port: int | None = None) -> Column:
     shape = x.rlike(IPV4_PORT_PATTERN)
     if max_port is None:
         return shape
-    port = F.regexp_extract(x, r":([0-9]+)$", 1)
+    port = F.regexp_extract(x, r":([0-9]+)\z", 1)
     port_ok = (port == "") | (
         (F.length(port) <= 10) & (port.try_cast("bigint") <= F.lit(max_port))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A gateway start time: date, a space, clock time and an optional fraction.
-GATEWAY_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?$"
+GATEWAY_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?\z"
 
 # The bracketed access-log time after the first '[': dd/Mon/yyyy:HH:mm:ss.
 BRACKET_DAY_SHAPE = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}"
@@ -98,7 +98,7 @@ def compact_date(day: Column | str) -> Column:
 def parse_compact_date(text: Column | str) -> Column:
     """Exactly eight digits ``yyyyMMdd`` forming a real date, else null."""
     x = _col(text)
-    return F.when(x.rlike(r"^[0-9]{8}$"), F.try_to_date(x, "yyyyMMdd"))
+    return F.when(x.rlike(r"^[0-9]{8}\z"), F.try_to_date(x, "yyyyMMdd"))
 
 
 def bracket_parts(line: Column | str) -> list[Column]:

@@ -28,10 +28,15 @@ def visit_seconds(hits: DataFrame) -> DataFrame:
 
 
 def second_gaps(hits: DataFrame) -> DataFrame:
-    """Distinct visit seconds with ``gap``: seconds since the previous one, null first."""
-    w = Window.partitionBy(*VISIT_KEY).orderBy("ts")
+    """Distinct visit seconds with ``gap``: seconds since the previous one, null for the first.
+
+    Hits without a time come last with a gap of 0: they only add page views,
+    unless the visitor has no other hit.
+    """
+    w = Window.partitionBy(*VISIT_KEY).orderBy(F.asc_nulls_last("ts"))
     t = F.unix_seconds("ts")
-    return visit_seconds(hits).withColumn("gap", t - F.lag(t).over(w))
+    gap = F.when(F.row_number().over(w) > 1, F.coalesce(t - F.lag(t).over(w), F.lit(0)))
+    return visit_seconds(hits).withColumn("gap", gap)
 
 
 def _starts_session(gap_seconds: int):

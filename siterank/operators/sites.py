@@ -132,7 +132,7 @@ def _last_labels(name: str, count: str) -> Column:
 def _strip_port(h: Column) -> Column:
     """``h`` without a trailing ``:digits``."""
     tail = F.substring_index(h, ":", -1)
-    has_port = (F.instr(h, ":") > 0) & tail.rlike("^[0-9]+$")
+    has_port = (F.instr(h, ":") > 0) & tail.rlike(r"^[0-9]+\z")
     return F.when(has_port, h.substr(F.lit(1), F.length(h) - F.length(tail) - 1)).otherwise(h)
 
 
@@ -169,7 +169,7 @@ def attach_sites(hosts: DataFrame, rules: SuffixRules, host: str = "host") -> Da
 
 # A host label that may appear in a site name: 1 to 63 letters of any script,
 # digits, '-' or '_'.
-_LABEL_PATTERN = r"^[\p{L}0-9_-]{1,63}$"
+_LABEL_PATTERN = r"^[\p{L}0-9_-]{1,63}\z"
 
 
 def add_url_sites(df: DataFrame, url: str, rules: SuffixRules, out: str = "domain",

@@ -10,6 +10,7 @@ stopped run is rerun into a fresh folder with identical output.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,7 @@ from siterank.sources.lookups import load_dimension
 from siterank.sources.sinks import (
     append_breakdown,
     append_unmatched,
+    require_new_folder,
     write_hits,
     write_period_rank,
     write_quarantine,
@@ -108,7 +110,8 @@ def audience_report(hits_by_type: dict[str, DataFrame], dictionary: DataFrame,
     return encode_labels(counts, dictionary), unmatched_labels(counts, dictionary)
 
 
-def _write_breakdowns(breakdowns: DataFrame, unmatched: DataFrame, dimensions, out: str) -> None:
+def write_breakdowns(breakdowns: DataFrame, unmatched: DataFrame, dimensions, out: str) -> None:
+    """Append the breakdown and the labels without an id of every dimension below ``out``."""
     for dimension, _ in dimensions:
         append_breakdown(breakdowns.where(F.col("dimension") == dimension), dimension, out)
         append_unmatched(unmatched.where(F.col("dimension") == dimension), dimension, out)
@@ -124,6 +127,8 @@ def _stored_hits(spark: SparkSession, hits: DataFrame, out: str | None) -> DataF
 
 def _daily(spark: SparkSession, hits: DataFrame, log_type: str, dimensions, lookups: Lookups,
            out: str | None, breakdowns: bool, rejects: DataFrame | None = None) -> DailyResult:
+    if out is not None:
+        require_new_folder(spark, out)
     stored = _stored_hits(spark, hits, out)
     if out is not None and rejects is not None:
         write_rejects(rejects, out)
@@ -137,9 +142,9 @@ def _daily(spark: SparkSession, hits: DataFrame, log_type: str, dimensions, look
         found = encode_labels(counts, lookups.dictionary)
         lost = unmatched_labels(counts, lookups.dictionary)
     if out is not None:
-        write_rank_tables(ranks, out)
+        write_rank_tables(ranks, out, started=True)
         if found is not None:
-            _write_breakdowns(found, lost, dimensions, f"{out}/breakdowns")
+            write_breakdowns(found, lost, dimensions, f"{out}/breakdowns")
     return DailyResult(ranks, found, lost)
 
 
@@ -177,6 +182,22 @@ def beacon_job(spark: SparkSession, lines: DataFrame, lookups: Lookups,
                   rejects=beacon_rejects(lines, lookups.suffixes))
 
 
+def daily_job(spark: SparkSession, log_type: str, read_log: Callable[[str], DataFrame],
+              read_lookups: Callable[[str], Lookups], read_blocklist: Callable[[], DataFrame],
+              out: str, formula: str = "LogRank") -> DailyResult:
+    """The daily job of either log, chosen by ``log_type``.
+
+    The readers are called only after log type and formula are found valid, so
+    a wrong setting fails before any table is read. The first two are given the
+    log type.
+    """
+    log_type_id(log_type)
+    check_formula(formula)
+    job = {"gateway": gateway_job, "beacon": beacon_job}[log_type]
+    return job(spark, read_log(log_type), read_lookups(log_type), blocklist=read_blocklist(),
+               out=out, formula=formula)
+
+
 def write_rejects(rejects: DataFrame, out: str) -> str:
     """Store a job's rejected rows in its run folder's quarantine table."""
     path = f"{out}/quarantine"

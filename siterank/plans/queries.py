@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siterank.config import BEACON_DIMENSIONS, log_type_id
+from siterank.config import BEACON_DIMENSIONS, GATEWAY_DIMENSIONS, log_type_id
 from siterank.operators import audience as A
 from siterank.operators import blocklist as B
 from siterank.operators import clients as C
@@ -61,10 +61,10 @@ def _beacon(spark, tables, time_grain: str = "second") -> DataFrame:
     )
 
 
-def _lookups(spark, tables) -> J.Lookups:
+def _lookups(spark, tables, clients: bool = True) -> J.Lookups:
     return J.Lookups.from_tables(
         _t(spark, tables, "suffixes"),
-        _t(spark, tables, "client_rules"),
+        _t(spark, tables, "client_rules") if clients else None,
         _t(spark, tables, "dim_labels"),
         _t(spark, tables, "geo_ranges"),
     )
@@ -74,6 +74,20 @@ def _history(spark, tables) -> DataFrame:
     return _scan_history(_t(spark, tables, "rank_history"))
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """Write rows to a new folder and read them back."""
+    path = f"{work_folder(df.sparkSession, 'query')}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _stored_hits(hits: DataFrame, name: str) -> DataFrame:
+    """Store hits by day in a new folder and read them back."""
+    path = f"{work_folder(hits.sparkSession, 'query')}/{name}"
+    W.write_hits(hits, path)
+    return hits.sparkSession.read.schema(hits.schema).parquet(path).select(hits.columns)
+
+
 # Gateway ingestion -----------------------------------------------------------
 
 def normalize_gateway(spark: SparkSession, tables: str) -> DataFrame:
@@ -93,12 +107,12 @@ def dedupe_gateway(spark: SparkSession, tables: str) -> DataFrame:
 
 def rejected_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Raw gateway rows that cleaning drops, with the reason."""
-    return I.rejected_rows(_t(spark, tables, "gateway_log"))
+    return _stored(I.rejected_rows(_t(spark, tables, "gateway_log")), "quarantine")
 
 
 def gateway_hits(spark: SparkSession, tables: str) -> DataFrame:
-    """Clean, deduplicated gateway hits with their site."""
-    return _gateway(spark, tables)
+    """Clean, deduplicated gateway hits with their site, stored by day."""
+    return _stored_hits(_gateway(spark, tables), "gateway-hits")
 
 
 def drop_blocklisted(spark: SparkSession, tables: str) -> DataFrame:
@@ -166,12 +180,12 @@ def clean_beacon(spark: SparkSession, tables: str) -> DataFrame:
 
 def beacon_rejects(spark: SparkSession, tables: str) -> DataFrame:
     """Beacon request lines that give no usable hit, with the reason."""
-    return I.beacon_rejects(_lines(spark, tables), _rules(spark, tables))
+    return _stored(I.beacon_rejects(_lines(spark, tables), _rules(spark, tables)), "quarantine")
 
 
 def beacon_hits(spark: SparkSession, tables: str) -> DataFrame:
-    """Typed beacon hits with site, client labels, referrer type and visitor key."""
-    return _beacon(spark, tables)
+    """Typed beacon hits with site, client labels, referrer type and visitor key, stored by day."""
+    return _stored_hits(_beacon(spark, tables), "beacon-hits")
 
 
 def identify_visitors(spark: SparkSession, tables: str) -> DataFrame:
@@ -258,22 +272,37 @@ def site_retention(spark: SparkSession, tables: str) -> DataFrame:
 
 # Daily jobs ------------------------------------------------------------------
 
-def gateway_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Gateway daily ranks after the blocklist."""
-    result = J.gateway_job(
-        spark, _t(spark, tables, "gateway_log"), _lookups(spark, tables),
+def _gateway_ranks(spark, tables) -> DataFrame:
+    """Gateway daily ranks after the blocklist, without the job's side outputs."""
+    return J.gateway_job(
+        spark, _t(spark, tables, "gateway_log"), _lookups(spark, tables, clients=False),
         blocklist=_t(spark, tables, "blocklist"), breakdowns=False,
-    )
-    return result.daily_rank
+    ).daily_rank
+
+
+def _run_daily_job(spark, tables, log_type: str) -> DataFrame:
+    read_log = {"gateway": lambda: _t(spark, tables, "gateway_log"),
+                "beacon": lambda: _lines(spark, tables)}
+    return J.daily_job(
+        spark, log_type, lambda kind: read_log[kind](),
+        lambda kind: _lookups(spark, tables, clients=kind == "beacon"),
+        lambda: _t(spark, tables, "blocklist"), out=work_folder(spark, f"{log_type}-run"),
+    ).daily_rank
+
+
+def gateway_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Run the gateway daily job into a new run folder; its ranks after the blocklist."""
+    return _run_daily_job(spark, tables, "gateway")
 
 
 def beacon_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Beacon daily ranks after the blocklist, at the one-second time grain."""
-    result = J.beacon_job(
-        spark, _lines(spark, tables), _lookups(spark, tables),
-        blocklist=_t(spark, tables, "blocklist"), breakdowns=False,
-    )
-    return result.daily_rank
+    """Run the beacon daily job into a new run folder; its ranks after the blocklist."""
+    return _run_daily_job(spark, tables, "beacon")
+
+
+def daily_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The daily jobs of both logs, each in its own run folder, and the ranks of both."""
+    return gateway_job(spark, tables).unionByName(beacon_job(spark, tables))
 
 
 def beacon_rank_day_grain(spark: SparkSession, tables: str) -> DataFrame:
@@ -284,7 +313,7 @@ def beacon_rank_day_grain(spark: SparkSession, tables: str) -> DataFrame:
 
 def top_sites_daily(spark: SparkSession, tables: str) -> DataFrame:
     """The ten leading gateway sites of each day."""
-    return R.top_sites(gateway_job(spark, tables), 10)
+    return R.top_sites(_gateway_ranks(spark, tables), 10)
 
 
 def site_directory(spark: SparkSession, tables: str) -> DataFrame:
@@ -359,11 +388,16 @@ def unmatched_values(spark: SparkSession, tables: str) -> DataFrame:
 
 def audience_report(spark: SparkSession, tables: str) -> DataFrame:
     """Every audience dimension of both log types, labels replaced by ids."""
-    found, _ = J.audience_report(
+    found, lost = J.audience_report(
         {"beacon": _beacon(spark, tables), "gateway": _gateway(spark, tables)},
         _dictionary(spark, tables),
         _t(spark, tables, "geo_ranges"),
     )
+    found, lost = _stored(found, "breakdowns"), _stored(lost, "unmatched")
+    out = work_folder(spark, "audience")
+    for log_type, dimensions in (("beacon", BEACON_DIMENSIONS), ("gateway", GATEWAY_DIMENSIONS)):
+        own = F.col("log_type_id") == log_type_id(log_type)
+        J.write_breakdowns(found.where(own), lost.where(own), dimensions, f"{out}/{log_type}")
     return found.select("log_type_id", "dimension", "day", "site_id", "label", "id", "visitors")
 
 
@@ -399,7 +433,7 @@ def valid_metrics(spark: SparkSession, tables: str) -> DataFrame:
 
 def rejected_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Stored daily scores the positive-metrics rule drops, with the reason."""
-    return R.rejected_scores(_t(spark, tables, "rank_history"))
+    return _stored(R.rejected_scores(_t(spark, tables, "rank_history")), "quarantine")
 
 
 def history_window(spark: SparkSession, tables: str) -> DataFrame:
@@ -429,17 +463,21 @@ def period_rank(spark: SparkSession, tables: str) -> DataFrame:
 
 def period_job(spark: SparkSession, tables: str) -> DataFrame:
     """Period ranking over all stored daily ranks."""
-    return J.period_job(_t(spark, tables, "rank_history"))
+    return J.period_job(_t(spark, tables, "rank_history"), out=work_folder(spark, "period-rank"))
 
 
 def period_job_recent(spark: SparkSession, tables: str) -> DataFrame:
     """Period ranking over the 30 most recent stored days."""
-    return J.period_job(_t(spark, tables, "rank_history"), days=30)
+    return J.period_job(
+        _t(spark, tables, "rank_history"), out=work_folder(spark, "period-rank"), days=30)
 
 
 def rank_history_merge(spark: SparkSession, tables: str) -> DataFrame:
-    """Stored history with the gateway job's daily ranks upserted."""
-    return J.merge_rank_history(_t(spark, tables, "rank_history"), gateway_job(spark, tables))
+    """Stored history with the gateway job's daily ranks upserted, as a new stored table."""
+    merged = J.merge_rank_history(_t(spark, tables, "rank_history"), _gateway_ranks(spark, tables))
+    path = work_folder(spark, "rank-history")
+    J.store_rank_history(merged, path)
+    return spark.read.schema(merged.schema).parquet(path)
 
 
 # Writers, read back ---------------------------------------------------------------
@@ -447,7 +485,7 @@ def rank_history_merge(spark: SparkSession, tables: str) -> DataFrame:
 def write_rank_tables(spark: SparkSession, tables: str) -> DataFrame:
     """Write the gateway job's rank tables into a new run folder; read the ranks back."""
     out = work_folder(spark, "rank-tables")
-    folders = W.write_rank_tables(gateway_job(spark, tables), out)
+    folders = W.write_rank_tables(_gateway_ranks(spark, tables), out)
     return spark.read.option("header", True).schema(W.RANK_CSV_SCHEMA).csv(folders["daily_rank"])
 
 
@@ -471,7 +509,7 @@ def append_unmatched(spark: SparkSession, tables: str) -> DataFrame:
 def write_period_rank(spark: SparkSession, tables: str) -> DataFrame:
     """Write the period ranking as one ordered CSV file; read it back in file order."""
     out = work_folder(spark, "period-rank")
-    W.write_period_rank(period_job(spark, tables), out)
+    W.write_period_rank(period_rank(spark, tables), out)
     return spark.read.option("header", True).schema(
         "targetSiteID string, monthlyScore double, rank int"
     ).csv(out)

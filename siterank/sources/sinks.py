@@ -7,7 +7,7 @@ folders are appended to, with a header in every file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siterank.functions.time import compact_date
@@ -56,12 +56,22 @@ def rank_table_rows(daily_rank: DataFrame) -> DataFrame:
     )
 
 
-def write_rank_tables(daily_rank: DataFrame, out: str) -> dict[str, str]:
+def require_new_folder(spark: SparkSession, out: str) -> None:
+    """Fail if the run folder ``out`` exists, whatever it holds."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(out)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        raise FileExistsError(f"run folder {out} exists already")
+
+
+def write_rank_tables(daily_rank: DataFrame, out: str, started: bool = False) -> dict[str, str]:
     """Write one run's daily ranks and site directory as CSV with headers.
 
     ``out`` must not exist yet: the write fails and leaves an existing folder
-    unchanged. Returns the two folders written.
+    unchanged. A job that has written to its own new run folder before sets
+    ``started``. Returns the two folders written.
     """
+    if not started:
+        require_new_folder(daily_rank.sparkSession, out)
     folders = {"daily_rank": f"{out}/daily_rank", "site_directory": f"{out}/site_directory"}
     rank_table_rows(daily_rank).write.mode("errorifexists").option("header", True).csv(
         folders["daily_rank"]
@@ -113,8 +123,7 @@ def append_unmatched(unmatched: DataFrame, dimension: str, out: str) -> None:
 def write_period_rank(period_rank: DataFrame, path: str) -> None:
     """Write the period ranking as a single CSV file ordered by rank.
 
-    The ranking is sorted across partitions first; the ordered partitions are
-    then concatenated into one output file, as one file was asked for.
+    One task sorts and writes all rows, as one file was asked for.
     """
     (
         period_rank.select(
@@ -122,8 +131,8 @@ def write_period_rank(period_rank: DataFrame, path: str) -> None:
             F.col("period_score").alias("monthlyScore"),
             F.col("rank").cast("int").alias("rank"),
         )
-        .orderBy("rank")
-        .coalesce(1)
+        .repartition(1)
+        .sortWithinPartitions("rank")
         .write.mode("errorifexists")
         .option("header", True)
         .csv(path)
