@@ -115,18 +115,26 @@ def _stay_apart(first: np.ndarray, second: np.ndarray, vocabulary: Vocabulary) -
 def _edges(chars: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Start and piece of every occurrence of a piece in ``chars``."""
     width = vocabulary.texts.dtype.itemsize // 4
-    padded = np.concatenate([chars, np.zeros(width, np.uint32)])
+    letters = np.unique(chars)  # 0, the separator, comes first
+    few = len(letters) < 256
+    kind, text, top = (np.uint8, f"S{width}", 255) if few else (np.uint32, f"U{width}", 0x10FFFF)
+    padded = np.zeros(len(chars) + width, kind)
+    padded[:len(chars)] = np.searchsorted(letters, chars)
     suffixes = np.ascontiguousarray(
-        np.lib.stride_tricks.sliding_window_view(padded, width)[:len(chars)]).view(f"<U{width}")[:, 0]
+        np.lib.stride_tricks.sliding_window_view(padded, width)[:len(chars)]).view(text)[:, 0]
     order = np.argsort(suffixes)
     ordered = suffixes[order]
-    low = np.searchsorted(ordered, vocabulary.texts)
-    last = np.char.add(vocabulary.texts, chr(0x10FFFF) * width).astype(f"<U{width}")
-    high = np.searchsorted(ordered, last, side="right")
+    table = vocabulary.texts.view(np.uint32).reshape(-1, width)
+    codes = np.minimum(np.searchsorted(letters, table), len(letters) - 1)
+    present = np.flatnonzero((letters[codes] == table).all(axis=1))
+    codes = codes[present].astype(kind)
+    low = np.searchsorted(ordered, codes.view(text)[:, 0])
+    codes[codes == 0] = top
+    high = np.searchsorted(ordered, codes.view(text)[:, 0], side="right")
     counts = high - low
     found = np.repeat(np.arange(len(low)), counts)
     within = np.arange(len(found)) - np.repeat(np.cumsum(counts) - counts, counts)
-    return order[low[found] + within], found
+    return order[low[found] + within], present[found]
 
 
 def encode_words(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
@@ -224,8 +232,10 @@ def _encode(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa
 def _decode(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
     outputs = shared.value.outputs
     for batch in batches:
-        texts = [b"".join(map(outputs.__getitem__, ids or ())).decode("utf-8", "replace")
-                 for ids in batch.column("token_ids").to_pylist()]
+        column = batch.column("token_ids").fill_null([])
+        ids, ends = column.flatten().to_numpy(), np.cumsum([0, *column.value_lengths().to_pylist()])
+        texts = [b"".join(map(outputs.__getitem__, ids[a:b].tolist())).decode("utf-8", "replace")
+                 for a, b in zip(ends[:-1], ends[1:], strict=True)]
         yield pa.RecordBatch.from_arrays(
             [*batch.columns, pa.array([t.removeprefix(" ") for t in texts], pa.string())],
             names=[*batch.schema.names, "decoded"])
