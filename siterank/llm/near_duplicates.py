@@ -11,9 +11,12 @@ left when each text gives up its ``t - 1`` most common runs. That removes the
 long lists that common lines and phrases would make, and loses no candidate.
 
 Lists are never expanded into all pairs of similar texts. Texts with equal sets
-are one class from the start. Then each class is compared with the smallest one
-that shares a run with it. Only pairs of classes that are still in different
-groups after that are compared one by one.
+are one class from the start. Then each class is compared with the most central
+one that shares runs with it: copies that were edited in different places are
+closer to their common source than to each other. Classes around one centre are a
+*family*; those not linked to the centre are compared with the rest of the family
+in blocks, which return links only. Pairs of classes from different families and
+groups are compared one by one.
 """
 
 from __future__ import annotations
@@ -42,6 +45,13 @@ SMALL, MEDIUM, SURE = 26, 20, 6
 # exact comparison follows.
 MARGIN = 0.15
 
+# Classes whose similarity to the centre is about FAMILY or more belong to its
+# family. Blocks hold up to BLOCK sets; sets of more than FINE shingles are
+# estimated from as many, within FINE_MARGIN (over four standard deviations).
+FAMILY = 50
+BLOCK = 256
+FINE, FINE_MARGIN = 1024, 0.06
+
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, width: int) -> Iterator[np.ndarray]:
     """Sorted distinct shingle hashes of each text; a text of fewer words is one shingle."""
@@ -117,6 +127,69 @@ def _similar(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Ite
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _fine_sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Replace the text by its ``FINE`` smallest shingle hashes, as bytes."""
+    for batch in batches:
+        found = [values[:FINE].tobytes() for _, data, bounds in pieces(batch.column("text"))
+                 for values in shingle_sets(data, bounds, width)]
+        yield batch.drop_columns(["text"]).append_column("fine", pa.array(found, pa.binary()))
+
+
+def _common(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """How many values each set of ``a`` shares with each set of ``b``."""
+    shared = np.intersect1d(np.concatenate(a), np.concatenate(b))
+    total = np.zeros((len(a), len(b)), np.float32)
+    for start in range(0, len(shared), 10_000):
+        part = shared[start:start + 10_000]
+        holds = [np.array([np.isin(part, x, assume_unique=True) for x in side], np.float32)
+                 for side in (a, b)]
+        total += holds[0] @ holds[1].T
+    return total
+
+
+def _block_links(table: pa.Table, percent: int) -> pa.Table:
+    """Similar pairs between two blocks of a family; ``sure`` if their full sets were compared.
+
+    Pairs in which both are linked to the centre are left out.
+    """
+    ids, linked = table.column("id").to_numpy(), table.column("linked").to_numpy()
+    block = table.column("block").to_numpy()
+    sets = [np.frombuffer(x, np.uint64) for x in table.column("fine").to_pylist()]
+    one, other = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+    common = _common([sets[i] for i in one], [sets[i] for i in other])
+    # Sketches know their sets up to the largest value they hold.
+    reach = np.array([x[-1] if len(x) == FINE else 2**64 - 1 for x in sets], np.uint64)
+    known = np.minimum.outer(reach[one], reach[other])
+    below = np.array([np.searchsorted(sets[i], row, "right") for i, row in zip(one, known, strict=True)])
+    below = below + np.array(
+        [np.searchsorted(sets[i], row, "right") for i, row in zip(other, known.T, strict=True)]).T
+    sure = known == np.uint64(2**64 - 1)
+    least = np.where(sure, percent, percent - 100 * FINE_MARGIN)
+    similar = 100 * common.astype(float) >= least * (below - common)
+    similar &= ~np.logical_and.outer(linked[one], linked[other])
+    similar &= ids[one][:, None] != ids[other]
+    x, y = np.nonzero(similar)
+    return pa.table({"a": pa.array(ids[one][x], pa.int64()), "b": pa.array(ids[other][y], pa.int64()),
+                     "sure": pa.array(sure[x, y], pa.bool_())})
+
+
+def _family_pairs(families: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Similar pairs within families; ``families`` has ``id``, ``family`` and ``linked``."""
+    unfinished = families.groupBy("family").agg(
+        F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.min("linked").alias("all_linked"),
+        F.count("*").alias("size")).where("size > 1 and not all_linked")
+    members = families.join(unfinished.select("family", "blocks"), "family").join(docs, "id").select(
+        "id", "family", "linked", "blocks",
+        F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"), "text")
+    sets = members.mapInArrow(
+        partial(_fine_sketches, width=width),
+        "id long, family long, linked boolean, blocks int, block int, fine binary")
+    met = sets.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return met.groupBy("family", F.least("block", "with").alias("low"),
+                       F.greatest("block", "with").alias("high")).applyInArrow(
+        lambda table: _block_links(table, percent), "a long, b long, sure boolean")
+
+
 def _estimated(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Pairs with the similarity estimated from the union of both sketches."""
     side = lambda name: classes.select(F.col("id").alias(name), F.col("sketch").alias(f"sketch_{name}"))
@@ -163,27 +236,40 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.first("sketch").alias("sketch")), "classes")
     runs = classes.select("id", "n_shingles", "sketch").mapInArrow(
         _run_keys, "key long, id long, n long, spare long")
-    shared = runs.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("size")).where(
-        "size > 1")
+    shared = runs.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     commonest = Window.partitionBy("id", "spare").orderBy(F.desc("size"), "key")
-    lists = store(runs.join(shared, "key").withColumn("place", F.row_number().over(commonest)).where(
-        F.col("place") > F.floor(F.col("spare") / 10)).select("key", "id", "n", "first"), "lists")
+    central = F.sum("size").over(Window.partitionBy("id", "spare"))
+    lists = store(runs.join(shared, "key").withColumn("place", F.row_number().over(commonest))
+                  .withColumn("central", central).where(
+        F.col("place") > F.floor(F.col("spare") / 10)).select("key", "id", "n", "central"), "lists")
 
-    nearest = lists.where("id <> first").groupBy("id", "first").count().groupBy("id").agg(
-        F.max_by("first", F.struct("count", -F.col("first"))).alias("b"))
-    stars = _estimated(nearest.select(F.col("id").alias("a"), "b"), classes, percent)
-    linked = store(_confirmed(store(stars, "star-pairs"), texts, width, percent), "star-links")
+    centres = lists.groupBy("key").agg(
+        F.max_by("id", F.struct("central", -F.col("id"))).alias("centre"))
+    nearest = lists.join(centres, "key").where("id <> centre").groupBy("id", "centre").count().groupBy(
+        "id").agg(F.max_by("centre", F.struct("count", -F.col("centre"))).alias("b"))
+    stars = store(_estimated(nearest.select(F.col("id").alias("a"), "b"), classes, FAMILY), "stars")
+    linked = store(_confirmed(stars.where(F.col("estimate") >= percent / 100 - MARGIN),
+                              texts, width, percent), "star-links")
+    families = store(stars.join(linked.withColumn("linked", F.lit(True)), ["a", "b"], "left").select(
+        F.col("a").alias("id"), F.col("b").alias("family"),
+        F.coalesce("linked", F.lit(False)).alias("linked")).distinct(), "families")
+    near = store(_family_pairs(families, texts, width, percent), "family-pairs")
+    linked = linked.unionByName(near.where("sure").select("a", "b")).unionByName(
+        store(_confirmed(near.where("not sure"), texts, width, percent), "family-links"))
     groups = store(connected_components(linked), "groups")
 
-    grouped = lists.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "key", "id", "n", F.coalesce("component", "id").alias("group"))
+    grouped = lists.join(groups.withColumnRenamed("node", "id"), "id", "left").join(
+        families.select("id", "family"), "id", "left").select(
+        "key", "id", "n", F.coalesce("component", "id").alias("group"),
+        F.coalesce("family", "id").alias("family"))
     open_lists = grouped.groupBy("key").agg(
-        F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
+        F.min("group").alias("low"), F.max("group").alias("high"), F.min("family").alias("one"),
+        F.max("family").alias("other")).where("low < high and one < other").select("key")
     left = grouped.join(open_lists, "key")
     right = left.select("key", F.col("id").alias("b"), F.col("n").alias("n_b"),
-                        F.col("group").alias("group_b"))
+                        F.col("group").alias("group_b"), F.col("family").alias("family_b"))
     rest = left.join(right, (left["key"] == right["key"]) & (F.col("id") > F.col("b"))
-                     & (F.col("group") != F.col("group_b"))
+                     & (F.col("group") != F.col("group_b")) & (F.col("family") != F.col("family_b"))
                      & (100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))).select(
         F.col("id").alias("a"), "b").distinct()
     others = store(_confirmed(store(_estimated(rest, classes, percent), "other-pairs"),

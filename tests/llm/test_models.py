@@ -61,6 +61,35 @@ def test_near_duplicates_equal_all_pairs(spark):
         i: (len(sets[i]), group[i]) for i in range(len(texts))}
 
 
+def test_family_blocks_equal_all_pairs():
+    """Blocks hold made-up sets around one source, some larger than a sketch."""
+    pick = np.random.default_rng(5)
+    source = pick.integers(1, 2**63, 1500, dtype=np.uint64)
+    sets = []
+    for i in range(60):
+        values = source[:100 if i % 2 else 1500].copy()
+        changed = pick.choice(len(values), len(values) * (i % 15) // 100, replace=False)
+        values[changed] = pick.integers(1, 2**63, len(changed), dtype=np.uint64)
+        sets.append(np.unique(values))
+    linked = [i < 6 for i in range(60)]
+    table = near_duplicates.pa.table({
+        "id": list(range(60)), "linked": linked, "block": [i % 2 for i in range(60)],
+        "fine": [x[:near_duplicates.FINE].tobytes() for x in sets]})
+    found = near_duplicates._block_links(table, 80).to_pylist()
+    links = {(a, b) for a in range(0, 60, 2) for b in range(1, 60, 2)
+             if not (linked[a] and linked[b])
+             and 100 * len(np.intersect1d(sets[a], sets[b])) >= 80 * len(np.union1d(sets[a], sets[b]))}
+    assert {(r["a"], r["b"]) for r in found if r["sure"]} == links
+    same = near_duplicates._block_links(table.set_column(2, "block", [[0] * 60]), 80).to_pylist()
+    pairs = {(r["a"], r["b"]): r["sure"] for r in same}
+    for a in range(60):
+        for b in range(60):
+            if a != b and not (linked[a] and linked[b]):
+                similar = 100 * len(np.intersect1d(sets[a], sets[b])) >= 80 * len(np.union1d(sets[a], sets[b]))
+                assert not similar or (a, b) in pairs
+                assert similar or not pairs.get((a, b), False)
+
+
 def test_repeated_bytes_equal_a_window_count(spark):
     a, b = " ".join(prose(1, 120)), " ".join(prose(2, 90))
     texts = [a, a[:250] + "é" + b, b[50:260], "x" * 450, None, "", a[100:299], "tail " + a[100:300], b + b]
