@@ -87,9 +87,15 @@ def daily_rank(scores: DataFrame, log_type: str) -> DataFrame:
     return ranked.select(*DAILY_RANK_COLUMNS)
 
 
-def top_sites(daily_ranks: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` leading sites of each day."""
-    return daily_ranks.where(F.col("rank") <= k)
+def top_sites(scores: DataFrame, log_type: str, k: int = 10) -> DataFrame:
+    """The ``k`` leading sites of each day, ranked as by :func:`daily_rank`.
+
+    Only ``k`` sites a day leave each task, so no full ranking is made.
+    """
+    order = Window.partitionBy("day").orderBy(F.col("score").desc(), F.col("domain").asc())
+    leading = positive_metrics(scores).withColumn("rank", F.row_number().over(order)).where(
+        F.col("rank") <= k)
+    return tag_sites(leading, log_type).select(*DAILY_RANK_COLUMNS)
 
 
 def require_score_columns(df: DataFrame) -> None:

@@ -313,7 +313,9 @@ def beacon_rank_day_grain(spark: SparkSession, tables: str) -> DataFrame:
 
 def top_sites_daily(spark: SparkSession, tables: str) -> DataFrame:
     """The ten leading gateway sites of each day."""
-    return R.top_sites(_gateway_ranks(spark, tables), 10)
+    hits = H.gateway_hits(_t(spark, tables, "gateway_log"), _rules(spark, tables),
+                          _t(spark, tables, "blocklist"))
+    return R.top_sites(S.daily_score(hits), "gateway", 10)
 
 
 def site_directory(spark: SparkSession, tables: str) -> DataFrame:

@@ -78,3 +78,7 @@ def test_score_plan_joins_only_broadcast_lookups(spark, small):
     plan = _plan(queries.daily_score(spark, small))
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
     assert "NestedLoop" not in plan
+
+
+def test_leading_sites_are_limited_before_the_shuffle(spark, small):
+    assert "WindowGroupLimit" in _plan(queries.top_sites_daily(spark, small))
