@@ -3,8 +3,9 @@
 A gram seen ``c`` times is stored with the levels 0 to log2(c), rounded down. To
 read a count, levels are probed in order until one is missing. Counts are
 summed in shards spread over the cluster; each shard makes its own segment of
-the filter, and the segments are broadcast. A word's probability after another
-is smoothed towards its overall one.
+the filter. Texts send their distinct grams to the shards and get the levels
+back, so the filter grows with the training texts and no task holds more than
+a segment. A word's probability after another is smoothed towards its overall one.
 
 Beside the model's score stands an exact one that only uses word counts.
 """
@@ -29,9 +30,11 @@ START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
 # At most so many words have their exact counts sent to every task.
 FREQUENT_WORDS = 1_000_000
 
-# Bits per stored level, hash functions, and the largest size of the whole
-# filter. Beyond that size it stays whole but gives more false counts.
-BITS_PER_ENTRY, PROBES, MAX_FILTER_BYTES = 10, 4, 256_000_000
+# Bits per stored level and hash functions: about 1 % of absent levels seem present.
+BITS_PER_ENTRY, PROBES = 10, 4
+
+# Training tokens per shard; with more of them there are more shards, not larger ones.
+SHARD_TOKENS = 2_000_000
 
 # The overall probability of a word weighs as much as so many sightings of the
 # word before it. Grams seen less often than MIN_COUNT are not stored.
@@ -66,22 +69,57 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "n"])
 
 
-def _packed_grams(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    """Counted words and bigrams of each batch, packed into one row per shard.
+def _by_shard(grams: np.ndarray, shards: int) -> Iterator[tuple[int, slice, bytes]]:
+    """Cut sorted grams into shards, which keep the low 40 bits: enough to tell theirs apart."""
+    cuts = np.searchsorted(_shard(grams, shards), np.arange(shards + 1))
+    low = np.ascontiguousarray(grams.view(np.uint8).reshape(-1, 8)[:, :5])
+    for shard, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+        if b > a:
+            yield shard, slice(a, b), low[a:b].tobytes()
 
-    A shard keeps the low 48 bits of its grams: enough for estimates.
-    """
+
+def _unpacked(grams: pa.ChunkedArray) -> np.ndarray:
+    packed = np.frombuffer(b"".join(grams.to_pylist()), np.uint8).reshape(-1, 5)
+    low = np.zeros((len(packed), 8), np.uint8)
+    low[:, :5] = packed
+    return low.view(np.uint64)[:, 0]
+
+
+@dataclass
+class Model:
+    """What is sent to every task; its size is bounded by ``FREQUENT_WORDS``."""
+
+    words: np.ndarray
+    counts: np.ndarray
+    total: int
+    distinct: int
+    texts: int
+
+    def word_counts(self, words: np.ndarray) -> np.ndarray:
+        """Exact counts of frequent words, -1 for others."""
+        if not len(self.words):
+            return np.full(len(words), -1)
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return np.where(self.words[at] == words, self.counts[at], -1)
+
+
+def _stored_grams(found: np.ndarray, at: np.ndarray, model: Model) -> np.ndarray:
+    """What the filter is for: bigrams, and words without an exact count."""
+    words, place = np.unique(found, return_inverse=True)
+    return np.concatenate([found[(model.word_counts(words) < 0)[place]], bigrams(found, at)])
+
+
+def _packed_grams(batches: Iterator[pa.RecordBatch], shards: int,
+                  shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Counted grams of each batch, packed into one row per shard."""
     for batch in batches:
-        found = [grams for _, data, bounds in pieces(batch.column("text"))
-                 for words, at in [tokens(data, bounds)] for grams in (words, bigrams(words, at))]
+        found = [_stored_grams(*tokens(data, bounds), shared.value)
+                 for _, data, bounds in pieces(batch.column("text"))]
         if not found:
             continue
         grams, counts = np.unique(np.concatenate(found), return_counts=True)
-        cuts = np.searchsorted(_shard(grams, shards), np.arange(shards + 1))
-        low = np.ascontiguousarray(grams.view(np.uint8).reshape(-1, 8)[:, :6])
         counts = counts.astype(np.uint32)
-        rows = [(s, low[a:b].tobytes(), counts[a:b].tobytes())
-                for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
+        rows = [(shard, low, counts[part].tobytes()) for shard, part, low in _by_shard(grams, shards)]
         yield pa.RecordBatch.from_arrays(
             [pa.array(column, kind) for column, kind in zip(
                 zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)],
@@ -97,16 +135,12 @@ def _places(low: np.ndarray, level: np.ndarray | int, bits: int) -> Iterator[np.
 
 def _segment(rows: pa.Table) -> pa.Table:
     """Sum one shard's counts and store them as levels in its part of the filter."""
-    packed = np.frombuffer(b"".join(rows.column("grams").to_pylist()), np.uint8).reshape(-1, 6)
-    low = np.zeros((len(packed), 8), np.uint8)
-    low[:, :6] = packed
-    grams, place = np.unique(low.view(np.uint64)[:, 0], return_inverse=True)
+    grams, place = np.unique(_unpacked(rows.column("grams")), return_inverse=True)
     counts = np.bincount(place, np.frombuffer(b"".join(rows.column("counts").to_pylist()), np.uint32))
-    top = np.log2(np.maximum(counts, 1)).astype(int)
+    top = np.log2(counts).astype(int)
     keep = counts >= MIN_COUNT
     grams, top = grams[keep], top[keep]
-    shards = rows.column("shards")[0].as_py()
-    bits = int(min(max(BITS_PER_ENTRY * top.sum(), 64), 8 * MAX_FILTER_BYTES // shards))
+    bits = int(max(BITS_PER_ENTRY * top.sum(), 64))
     filled = np.zeros(bits, bool)
     for level in range(1, top.max(initial=0) + 1):
         for places in _places(grams[top >= level], level, bits):
@@ -115,78 +149,89 @@ def _segment(rows: pa.Table) -> pa.Table:
                      "filter": pa.array([np.packbits(filled).tobytes()], pa.binary())})
 
 
-@dataclass
-class Model:
-    """What is sent to every task; its size is bounded by the constants above."""
-
-    segments: dict[int, tuple[int, np.ndarray]]
-    shards: int
-    words: np.ndarray
-    counts: np.ndarray
-    total: int
-    distinct: int
-    texts: int
+def _text_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per piece of a few megabytes: its ids, joined texts (compressed) and text bounds."""
+    for batch in batches:
+        for first, data, bounds in pieces(batch.column("text")):
+            ids = batch.column("id").slice(first, len(bounds) - 1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
+                 pa.array([pa.compress(data.tobytes(), "zstd", asbytes=True)]),
+                 pa.array([bounds.astype(np.int64).tobytes()])], names=["ids", "texts", "bounds"])
 
-    def stored_counts(self, grams: np.ndarray) -> np.ndarray:
-        """Estimated counts: probe level after level until one is missing."""
-        found = np.zeros(len(grams))
-        order = np.argsort(grams)
-        ordered = grams[order]
-        cuts = np.searchsorted(_shard(ordered, self.shards), np.arange(self.shards + 1))
-        low = ordered & np.uint64((1 << 48) - 1)
-        for shard, (bits, packed) in self.segments.items():
-            alive = np.arange(cuts[shard], cuts[shard + 1])
-            level = 1
-            while len(alive):
-                present = np.ones(len(alive), bool)
-                for places in _places(low[alive], level, bits):
-                    bit = (np.uint64(7) - (places & np.uint64(7))).astype(np.uint8)
-                    present &= (packed[places >> np.uint64(3)] >> bit) & 1 == 1
-                alive = alive[present]
-                found[order[alive]] = 1.5 * 2.0**level
-                level += 1
-        return found
 
-    def word_counts(self, words: np.ndarray) -> np.ndarray:
-        """Exact counts of frequent words, -1 for others."""
-        if not len(self.words):
-            return np.full(len(words), -1)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, self.counts[at], -1)
+def _piece_tokens(texts: pa.Scalar, bounds: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+    bounds = np.frombuffer(bounds.as_buffer(), np.int64)
+    data = pa.decompress(texts.as_buffer(), int(bounds[-1]), "zstd")
+    return tokens(np.frombuffer(data, np.uint8), bounds)
 
 
-def _score(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
-    model: Model = shared.value
-    room = model.total + model.distinct + 1
+def _questions(batches: Iterator[pa.RecordBatch], shards: int,
+               shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Distinct grams of each piece, packed into one row per shard."""
     for batch in batches:
-        columns = [[], [], [], [], []]
-        for _, data, bounds in pieces(batch.column("text")):
-            found, at = tokens(data, bounds)
-            words, place = np.unique(found, return_inverse=True)
-            exact = model.word_counts(words)
-            counts = exact[place]
-            base = (np.maximum(counts, 0) + 1) / room
-            rare = exact < 0
-            exact = exact.astype(float)
-            exact[rare] = model.stored_counts(words[rare])
-            estimates = exact[place]
-            single = (estimates + 1) / room
-            before = np.concatenate([[0], estimates[:-1]])
-            before[at[:-1]] = model.texts
-            grams, gram_place = np.unique(bigrams(found, at), return_inverse=True)
-            pair = np.minimum(model.stored_counts(grams)[gram_place], before)
-            chance = (pair + PRIOR * single) / (before + PRIOR)
-            sums = lambda values: np.add.reduceat(values, at[:-1])
-            rare = np.flatnonzero(counts < 0)
-            columns[0] += np.diff(at).tolist()
-            columns[1] += sums((counts > 0).astype(np.int64)).tolist()
-            columns[2] += sums(np.log10(base)).tolist()
-            columns[3] += sums(np.log10(chance)).tolist()
-            columns[4] += np.split(found[rare].view(np.int64), np.searchsorted(rare, at[1:-1]))
-        kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), *map(pa.array, columns, kinds)],
-            names=["id", "n_tokens", "n_known", "base_score", "score", "rare"])
+        for piece, *stored in zip(*(batch.column(c) for c in ("piece", "texts", "bounds")), strict=True):
+            grams = np.unique(_stored_grams(*_piece_tokens(*stored), shared.value))
+            rows = [(piece.as_py(), shard, low) for shard, _, low in _by_shard(grams, shards)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, kind) for column, kind in zip(
+                    zip(*rows, strict=True), (pa.int64(), pa.int32(), pa.binary()), strict=True)],
+                names=["piece", "shard", "grams"])
+
+
+def _answers(asked: pa.Table, segment: pa.Table) -> pa.Table:
+    """How many levels of each gram a shard holds: probe them in order until one is missing."""
+    low = _unpacked(asked.column("grams"))
+    levels = np.zeros(len(low), np.uint8)
+    alive = np.arange(len(low) if segment.num_rows else 0)
+    if len(alive):
+        bits = segment.column("bits")[0].as_py()
+        packed = np.frombuffer(segment.column("filter")[0].as_buffer(), np.uint8)
+    level = 1
+    while len(alive):
+        present = np.ones(len(alive), bool)
+        for places in _places(low[alive], level, bits):
+            bit = (np.uint64(7) - (places & np.uint64(7))).astype(np.uint8)
+            present &= (packed[places >> np.uint64(3)] >> bit) & 1 == 1
+        alive = alive[present]
+        level += 1
+        levels[alive] = level
+    ends = np.cumsum([len(x) // 5 for x in asked.column("grams").to_pylist()], dtype=np.int64)
+    parts = [levels[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends, strict=False)]
+    return pa.table({"piece": asked.column("piece"), "shard": asked.column("shard"),
+                     "levels": pa.array(parts, pa.binary())})
+
+
+def _score(piece: pa.Table, answers: pa.Table, model: Model) -> pa.Table:
+    """Score the texts of one piece with the levels that the shards found for its grams."""
+    room = model.total + model.distinct + 1
+    found, at = _piece_tokens(piece.column("texts")[0], piece.column("bounds")[0])
+    parts = answers.sort_by("shard").column("levels").to_pylist()
+    levels = np.frombuffer(b"".join(parts), np.uint8).astype(float)
+    # The middle of the counts that share a top level.
+    middle = np.where(levels > 0, 1.5 * 2.0 ** (levels - 1) - 0.5, 0)
+    grams = np.unique(_stored_grams(found, at, model))
+    stored = lambda values: middle[np.searchsorted(grams, values)]
+    words, place = np.unique(found, return_inverse=True)
+    exact = model.word_counts(words)
+    counts = exact[place]
+    base = (np.maximum(counts, 0) + 1) / room
+    estimates = exact.astype(float)
+    estimates[exact < 0] = stored(words[exact < 0])
+    estimates = estimates[place]
+    single = (estimates + 1) / room
+    before = np.concatenate([[0], estimates[:-1]])
+    before[at[:-1]] = model.texts
+    pair = np.minimum(stored(bigrams(found, at)), before)
+    chance = (pair + PRIOR * single) / (before + PRIOR)
+    sums = lambda values: np.add.reduceat(values, at[:-1])
+    rare = np.flatnonzero(counts < 0)
+    unknown = pa.LargeListArray.from_arrays(
+        np.searchsorted(rare, at), pa.array(found[rare].view(np.int64))).cast(pa.list_(pa.int64()))
+    return pa.table({
+        "id": piece.column("ids")[0].values, "n_tokens": np.diff(at),
+        "n_known": sums((counts > 0).astype(np.int64)), "base_score": sums(np.log10(base)),
+        "score": sums(np.log10(chance)), "rare": unknown})
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id",
@@ -207,7 +252,6 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id",
     store = lambda df, name: (df.write.parquet(f"{folder}/{name}"),
                               spark.read.parquet(f"{folder}/{name}"))[1]
     trained = docs.where(training).select(F.col(text_col).cast("string").alias("text"))
-    shards = max(trained.rdd.getNumPartitions(), 1)
     counts = store(trained.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(
         F.sum("n").alias("n")), "words")
     sizes = counts.groupBy(F.floor(F.log2("n")).alias("level")).agg(
@@ -222,22 +266,27 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id",
     words = frequent.column("word").to_numpy().view(np.uint64)
     order = np.argsort(words)
     occurrences = frequent.column("n").to_numpy()
-    segments = (
-        trained.mapInArrow(partial(_packed_grams, shards=shards),
+    total = sum(row.tokens for row in sizes)
+    shards = max(trained.rdd.getNumPartitions(), total // SHARD_TOKENS, 1)
+    shared = spark.sparkContext.broadcast(Model(
+        words[order], occurrences[order], total, sum(row.words for row in sizes),
+        int(occurrences[words == END].sum())))
+    segments = store(
+        trained.mapInArrow(partial(_packed_grams, shards=shards, shared=shared),
                            "shard int, grams binary, counts binary")
-        .withColumn("shards", F.lit(shards))
-        .groupBy("shard").applyInArrow(_segment, "shard int, bits long, filter binary").collect()
-    )
-    model = Model({row.shard: (row.bits, np.frombuffer(row.filter, np.uint8)) for row in segments},
-                  shards, words[order], occurrences[order],
-                  sum(row.tokens for row in sizes), sum(row.words for row in sizes),
-                  int(occurrences[words == END].sum()))
-    shared = spark.sparkContext.broadcast(model)
+        .groupBy("shard").applyInArrow(_segment, "shard int, bits long, filter binary"), "segments")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    scored = store(texts.mapInArrow(
-        partial(_score, shared=shared),
-        f"id {texts.schema['id'].dataType.simpleString()}, n_tokens long, n_known long, "
-        "base_score double, score double, rare array<long>",
+    kind = texts.schema["id"].dataType.simpleString()
+    parts = store(texts.mapInArrow(
+        _text_pieces, f"ids array<{kind}>, texts binary, bounds binary",
+    ).withColumn("piece", F.monotonically_increasing_id()), "texts")
+    answers = parts.select("piece", "texts", "bounds").mapInArrow(
+        partial(_questions, shards=shards, shared=shared), "piece long, shard int, grams binary",
+    ).groupBy("shard").cogroup(segments.groupBy("shard")).applyInArrow(
+        _answers, "piece long, shard int, levels binary")
+    scored = store(parts.groupBy("piece").cogroup(answers.groupBy("piece")).applyInArrow(
+        lambda piece, found: _score(piece, found, shared.value),
+        f"id {kind}, n_tokens long, n_known long, base_score double, score double, rare array<long>",
     ).withColumn("row", F.monotonically_increasing_id()), "scored")
     rare = scored.select("row", F.explode("rare").alias("word")).join(
         counts.where(F.col("n") < F.lit(float(least))), "word"
@@ -245,5 +294,5 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id",
     return scored.drop("rare").join(rare, "row", "left").select(
         F.col("id").alias(id_col), "n_tokens",
         (F.col("n_known") + F.coalesce("n", F.lit(0))).alias("n_known"),
-        F.lit(model.total).cast("long").alias("train_tokens"),
+        F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base_score") + F.coalesce("more", F.lit(0.0))).alias("base_score"), "score")

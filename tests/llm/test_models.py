@@ -118,6 +118,22 @@ def test_word_scores_are_exact(spark, monkeypatch, frequent):
         assert r.score < 0
 
 
+def test_filter_keeps_its_accuracy_in_every_size():
+    """Random made-up grams, each seen ``i % 5 + 2`` times."""
+    grams = np.unique(np.random.default_rng(2).integers(0, 2**40, 300_000, dtype=np.uint64))
+    low = lambda x: np.ascontiguousarray(x.view(np.uint8).reshape(-1, 8)[:, :5]).tobytes()
+    for n in (1000, 10_000, 200_000):
+        counts = np.arange(n) % 5 + 2
+        segment = ngrams._segment(ngrams.pa.table({
+            "shard": [0], "grams": [low(grams[:n])], "counts": [counts.astype(np.uint32).tobytes()]}))
+        asked = ngrams.pa.table({"piece": [7, 8], "shard": [0, 0], "grams": [low(grams[:n]), low(grams[n:])]})
+        known, absent = (np.frombuffer(r["levels"], np.uint8)
+                         for r in ngrams._answers(asked, segment).to_pylist())
+        right = np.log2(counts).astype(int) + 1
+        assert (known >= right).all() and (known > right).mean() < 0.03
+        assert (absent > 0).mean() < 0.03
+
+
 def test_neighbours_reach_the_promised_recall(spark):
     vectors = np.random.default_rng(0).normal(size=(600, 24))
     vectors[1] = vectors[2]
