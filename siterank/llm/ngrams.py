@@ -37,8 +37,8 @@ BITS_PER_ENTRY, PROBES = 10, 4
 SHARD_TOKENS = 2_000_000
 
 # The overall probability of a word weighs as much as so many sightings of the
-# word before it. Grams seen less often than MIN_COUNT are not stored.
-PRIOR, MIN_COUNT = 1000, 2
+# word before it.
+PRIOR = 1000
 
 
 def tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -138,11 +138,9 @@ def _segment(rows: pa.Table) -> pa.Table:
     grams, place = np.unique(_unpacked(rows.column("grams")), return_inverse=True)
     counts = np.bincount(place, np.frombuffer(b"".join(rows.column("counts").to_pylist()), np.uint32))
     top = np.log2(counts).astype(int)
-    keep = counts >= MIN_COUNT
-    grams, top = grams[keep], top[keep]
-    bits = int(max(BITS_PER_ENTRY * top.sum(), 64))
+    bits = int(max(BITS_PER_ENTRY * (top + 1).sum(), 64))
     filled = np.zeros(bits, bool)
-    for level in range(1, top.max(initial=0) + 1):
+    for level in range(top.max() + 1):
         for places in _places(grams[top >= level], level, bits):
             filled[places] = True
     return pa.table({"shard": rows.column("shard")[:1], "bits": pa.array([bits], pa.int64()),
@@ -187,7 +185,7 @@ def _answers(asked: pa.Table, segment: pa.Table) -> pa.Table:
     if len(alive):
         bits = segment.column("bits")[0].as_py()
         packed = np.frombuffer(segment.column("filter")[0].as_buffer(), np.uint8)
-    level = 1
+    level = 0
     while len(alive):
         present = np.ones(len(alive), bool)
         for places in _places(low[alive], level, bits):

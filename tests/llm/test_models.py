@@ -118,12 +118,28 @@ def test_word_scores_are_exact(spark, monkeypatch, frequent):
         assert r.score < 0
 
 
+@pytest.mark.parametrize("frequent", [1_000_000, 3])
+def test_scores_count_grams_seen_once(spark, monkeypatch, frequent):
+    monkeypatch.setattr(ngrams, "FREQUENT_WORDS", frequent)
+    known = " ".join(f"once{i}" for i in range(200))
+    turned = " ".join(f"once{i}" for i in reversed(range(200)))
+    new = " ".join(f"new{i}" for i in range(200))
+    texts = [known, *[" ".join(prose(i, 50, 30)) for i in range(9)], known, turned, new]
+    score = {r.doc_id: r.score for r in ngrams.score_texts(
+        docs(spark, texts), F.col("doc_id") < 10).collect()}
+    assert math.isclose(score[0], score[10])
+    # Each pair's one sighting adds to a chance of 1000 * 2 / room; each word's doubles it.
+    room = 200 + 9 * 50 + 10 + 200 + 30 + 1 + 1
+    assert math.isclose(score[10] - score[11], 199 * math.log10(1 + room / 2000), rel_tol=0.1)
+    assert math.isclose(score[11] - score[12], 200 * math.log10(2), rel_tol=0.1)
+
+
 def test_filter_keeps_its_accuracy_in_every_size():
-    """Random made-up grams, each seen ``i % 5 + 2`` times."""
+    """Random made-up grams, each seen ``i % 5 + 1`` times."""
     grams = np.unique(np.random.default_rng(2).integers(0, 2**40, 300_000, dtype=np.uint64))
     low = lambda x: np.ascontiguousarray(x.view(np.uint8).reshape(-1, 8)[:, :5]).tobytes()
     for n in (1000, 10_000, 200_000):
-        counts = np.arange(n) % 5 + 2
+        counts = np.arange(n) % 5 + 1
         segment = ngrams._segment(ngrams.pa.table({
             "shard": [0], "grams": [low(grams[:n])], "counts": [counts.astype(np.uint32).tobytes()]}))
         asked = ngrams.pa.table({"piece": [7, 8], "shard": [0, 0], "grams": [low(grams[:n]), low(grams[n:])]})
