@@ -35,6 +35,9 @@ from siterank.session import work_folder
 
 SKETCH = 128
 
+# Sketches are stored as signed numbers; with this bit flipped they keep their order.
+TOP_BIT = np.uint64(1 << 63)
+
 # Sets of at most SMALL shingles use runs of 2 values, those of at least MEDIUM
 # runs of 4. Of n shingles in either set at similarity 0.8, similar small sets
 # share at least 0.6 n - 1 runs of 2 or 0.2 n - 3 runs of 4. Sketches of larger
@@ -76,7 +79,7 @@ def _sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
         rows = []
         for _, data, bounds in pieces(batch.column("text")):
             for found in shingle_sets(data, bounds, width):
-                signed = found[:SKETCH].view(np.int64)
+                signed = (found[:SKETCH] ^ TOP_BIT).view(np.int64)
                 same = np.array([found.sum(dtype=np.uint64), mix(found + np.uint64(1)).sum(
                     dtype=np.uint64)]).tobytes()
                 rows.append((len(found), same, signed))
@@ -96,7 +99,7 @@ def _run_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, sizes, keys, spare = [], [], [], []
         for row, n, sketch in zip(*(batch.column(c).to_pylist() for c in (
                 "id", "n_shingles", "sketch")), strict=True):
-            values = np.array(sketch, np.int64).view(np.uint64)
+            values = np.array(sketch, np.int64).view(np.uint64) ^ TOP_BIT
             for length in [2] * (n <= SMALL) + [4] * (n >= MEDIUM):
                 places = max(len(values) - length + 1, 0)
                 total = np.full(places, length, np.uint64)

@@ -61,6 +61,15 @@ def test_near_duplicates_equal_all_pairs(spark):
         i: (len(sets[i]), group[i]) for i in range(len(texts))}
 
 
+def test_truncated_copies_are_near_duplicates(spark):
+    texts = []
+    for i in range(20):
+        words = [f"text{i}word{k}" for k in range(161 + 4 * i)]
+        texts += [" ".join(words), " ".join(words[:-(-4 * (len(words) - 1) // 5) + 1])]
+    found = near_duplicates.near_duplicates(docs(spark, texts), width=2).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(40)}
+
+
 def test_family_blocks_equal_all_pairs():
     """Blocks hold made-up sets around one source, some larger than a sketch."""
     pick = np.random.default_rng(5)
