@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from siterank.llm import chat, decontaminate, languages, licenses, neighbours, ngrams, repeats, secrets
 from siterank.llm import near_duplicates as copies
 from siterank.llm import sentencepiece as pieces
+from siterank.llm import token_files, vector_codes
 from siterank.session import work_folder
 
 
@@ -113,9 +115,14 @@ def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.repeated_spans(_table(spark, folder, "documents"))
 
 
+def tokenizer_file(name: str) -> str:
+    """A file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def tokenizer_model() -> str:
-    """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    """The SentencePiece model of that folder."""
+    return tokenizer_file("piece_bpe_32k.model")
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,3 +130,23 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     vocabulary = pieces.load_vocabulary(tokenizer_model())
     encoded = pieces.encode(_table(spark, folder, "documents"), vocabulary)
     return pieces.decode(encoded, vocabulary).withColumn("n_tokens", F.size("token_ids"))
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the tokens of all documents to compressed files; where each one stands in them."""
+    read = token_files.compressed_tokens(
+        _table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"),
+        work_folder(spark, "token-files"))
+    return read.select(
+        F.col("id").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as eight codes, its error and that of all vectors with its label."""
+    coded, books = vector_codes.compress_vectors(_table(spark, folder, "embeddings"))
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(digest).alias("codebooks_sha256"))
