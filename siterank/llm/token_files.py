@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import partial
 
 import numpy as np
@@ -25,45 +26,48 @@ BLOCK_IDS = 1 << 16  # a block ends with the document that reaches so many ids
 STEP = 128  # ids between two stored bit offsets
 KNOWN_CHARS = 20_000_000  # a task keeps the ids of words of so many characters in all
 
+_ARRAYS = {"<u2": "H", "<u4": "I"}
+
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORDS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 
-def _encode(batches, tokenizer_file: str, end_id: int):
+def _encode(batches, tokenizer_file: str, end_id: int, kind: str):
     """Ids of each text as bytes; white space always begins a token, so words stand alone."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    end = np.uint32(end_id).tobytes()
+    end = np.array([end_id], kind).tobytes()
     known: dict[str, bytes] = {}
     chars = 0
     for batch in batches:
         ids = []
         for text in batch.column("text"):
             words = _WORDS.findall(text.as_py() or "")
-            new = list({word for word in words if word not in known})
+            new = list(set(words).difference(known))
             chars += sum(map(len, new))
             for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False),
                                    strict=True):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-            ids.append(b"".join([known[word] for word in words]) + end)
+                known[word] = array(_ARRAYS[kind], found.ids).tobytes()
+            ids.append(b"".join(map(known.__getitem__, words)) + end)
             if chars > KNOWN_CHARS:
                 known, chars = {}, 0
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(ids, pa.binary())],
                                          names=["id", "ids"])
 
 
-def encode_texts(documents: DataFrame, tokenizer_file: str, end_id: int = 0,
+def encode_texts(documents: DataFrame, tokenizer_file: str, end_id: int = 0, kind: str = "<u4",
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id`` and ``ids`` of every text: little-endian unsigned 32-bit numbers, ``end_id`` last.
+    """``id`` and ``ids`` of every text: numbers of type ``kind`` as bytes, ``end_id`` last.
 
-    The tokenizer must be a byte-level one that splits before white space. A null
-    text is an empty one. Other columns are left out.
+    ``<u4`` are little-endian unsigned 32-bit numbers, ``<u2`` 16-bit ones. The tokenizer
+    must be a byte-level one that splits before white space. A null text is an empty one.
+    Other columns are left out.
     """
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(partial(_encode, tokenizer_file=tokenizer_file, end_id=end_id),
+    return texts.mapInArrow(partial(_encode, tokenizer_file=tokenizer_file, end_id=end_id, kind=kind),
                             f"id {id_type}, ids binary")
 
 
@@ -128,11 +132,11 @@ def _unpack(payload: bytes, offsets: np.ndarray, n: int, table: tuple[np.ndarray
     return out.reshape(-1)[:n]
 
 
-def _count_ids(batches):
+def _count_ids(batches, kind: str):
     totals = np.zeros(0, np.int64)
     for batch in batches:
         for ids in batch.column("ids"):
-            counts = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
+            counts = np.bincount(np.frombuffer(ids.as_buffer(), kind))
             if len(counts) > len(totals):
                 totals = np.pad(totals, (0, len(counts) - len(totals)))
             totals[:len(counts)] += counts
@@ -141,16 +145,16 @@ def _count_ids(batches):
                                      names=["token", "n"])
 
 
-def _blocks(batches, codes: np.ndarray, bits: np.ndarray):
+def _blocks(batches, kind: str, codes: np.ndarray, bits: np.ndarray):
     """Blocks of whole documents; ``start`` counts the ids before a block in its task."""
     start = 0
     for batch in batches:
         texts = batch.column("ids")
-        sizes = np.array([len(ids.as_buffer()) // 4 for ids in texts], np.int64)
+        sizes = np.array([len(ids.as_buffer()) for ids in texts], np.int64) // np.dtype(kind).itemsize
         before = np.cumsum(sizes) - sizes
         cuts = np.flatnonzero(np.diff(before // BLOCK_IDS, prepend=-1)).tolist() + [len(sizes)]
         for low, high in zip(cuts, cuts[1:]):
-            ids = np.frombuffer(b"".join(texts[low:high].to_pylist()), "<u4")
+            ids = np.frombuffer(b"".join(texts[low:high].to_pylist()), kind)
             payload, offsets, base = [], [], 0
             for first in range(0, len(ids), BLOCK_IDS):
                 part, at = _pack(ids[first:first + BLOCK_IDS], codes, bits)
@@ -166,7 +170,7 @@ def _blocks(batches, codes: np.ndarray, bits: np.ndarray):
             start += len(ids)
 
 
-def write_token_files(tokens: DataFrame, folder: str) -> None:
+def write_token_files(tokens: DataFrame, folder: str, kind: str = "<u4") -> None:
     """Write ``id`` and ``ids`` of documents below ``folder``, which must not exist yet.
 
     ``codes`` gets the code length of every token, ``blocks`` the documents in
@@ -175,7 +179,8 @@ def write_token_files(tokens: DataFrame, folder: str) -> None:
     tokens are read three times, so pass a stored table.
     """
     spark = tokens.sparkSession
-    counts = tokens.select("ids").mapInArrow(_count_ids, "token long, n long").groupBy("token").agg(
+    counts = tokens.select("ids").mapInArrow(
+        partial(_count_ids, kind=kind), "token long, n long").groupBy("token").agg(
         F.sum("n").alias("n")).orderBy("token").toArrow()  # at most the tokenizer's vocabulary
     ids = counts.column("token").to_numpy()
     lengths = code_lengths(counts.column("n").to_numpy())
@@ -188,7 +193,7 @@ def write_token_files(tokens: DataFrame, folder: str) -> None:
     ordered = tokens.select("id", "ids", F.xxhash64("ids").alias("tie")).repartitionByRange(
         "id", "tie").sortWithinPartitions("id", "tie")
     ordered.select("id", "ids", F.spark_partition_id().alias("part")).mapInArrow(
-        partial(_blocks, codes=codes.astype(np.uint64), bits=bits),
+        partial(_blocks, kind=kind, codes=codes.astype(np.uint64), bits=bits),
         f"part int, start long, n long, ids array<{id_type}>, sizes array<long>, "
         "offsets array<long>, payload binary").write.parquet(f"{folder}/blocks")
 
@@ -232,8 +237,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def compressed_tokens(documents: DataFrame, tokenizer_file: str, folder: str, end_id: int = 0) -> DataFrame:
     """Encode all texts, write their tokens below ``folder`` and read them back."""
+    from tokenizers import Tokenizer
+
     spark = documents.sparkSession
+    largest = max(end_id, Tokenizer.from_file(tokenizer_file).get_vocab_size())
+    kind = "<u2" if largest < 1 << 16 else "<u4"
     stored = work_folder(spark, "token-ids")
-    encode_texts(documents, tokenizer_file, end_id).write.parquet(stored)
-    write_token_files(spark.read.parquet(stored), folder)
+    encode_texts(documents, tokenizer_file, end_id, kind).write.parquet(stored)
+    write_token_files(spark.read.parquet(stored), folder, kind)
     return read_token_files(spark, folder)
