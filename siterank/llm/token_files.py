@@ -135,11 +135,10 @@ def _unpack(payload: bytes, offsets: np.ndarray, n: int, table: tuple[np.ndarray
 def _count_ids(batches, kind: str):
     totals = np.zeros(0, np.int64)
     for batch in batches:
-        for ids in batch.column("ids"):
-            counts = np.bincount(np.frombuffer(ids.as_buffer(), kind))
-            if len(counts) > len(totals):
-                totals = np.pad(totals, (0, len(counts) - len(totals)))
-            totals[:len(counts)] += counts
+        counts = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind))
+        if len(counts) > len(totals):
+            totals = np.pad(totals, (0, len(counts) - len(totals)))
+        totals[:len(counts)] += counts
     seen = np.flatnonzero(totals)
     yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(totals[seen])],
                                      names=["token", "n"])
