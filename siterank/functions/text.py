@@ -52,13 +52,19 @@ def parse_beacon_lines(lines: DataFrame, line: str = "line", keep: tuple[str, ..
     next ``&rnd=``, decoded. user_agent: after ``&t=l``, the text following
     the first ``" "``, less its closing quote. Columns in ``keep`` are
     carried along.
+
+    Only an address that begins before the first ``&sessionId=`` gives the host, so
+    that the referrer's host never stands in for that of a url without a scheme.
     """
     x = F.col(line)
     located = lines.select(
         *keep,
         x.alias("_line"),
         *(F.instr(x, m).alias(f"{c}_at") for c, m in _MARKERS.items()),
+        F.instr(x, "&sessionId=").alias("_session_at"),
     )
+    in_url = (F.col("_session_at") == 0) | (F.col("_host_at") < F.col("_session_at"))
+    located = located.withColumn("_host_at", F.when(in_url, F.col("_host_at")))
     lx = F.col("_line")
     sliced = located.select(
         *keep,

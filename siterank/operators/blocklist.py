@@ -46,3 +46,21 @@ def blocklist_impact(hits: DataFrame, blocklist: DataFrame) -> DataFrame:
         F.count("ip").alias("visitors"),
         F.count_if(F.col("_blocked") & F.col("ip").isNotNull()).alias("blocked_visitors"),
     )
+
+
+def refresh_blocklist(requests: DataFrame, blocklist: DataFrame) -> DataFrame:
+    """The blocklist with the addresses added whose requests come mostly from robots.
+
+    ``requests`` has an ``ip`` and its client's ``browser``, a row per request. An address is
+    a robot if more than half of its requests have browser ``bot``. Returns each listed
+    value and each robot once: ``fraud_ip``, ``requests`` and ``robot_requests`` (0 if never
+    seen) and ``listed``, whether it was on the list before. Values are compared exactly
+    and no listed one is removed, so refreshing from the result gives the same addresses.
+    """
+    seen = requests.where(F.col("ip").isNotNull()).groupBy(F.col("ip").alias("fraud_ip")).agg(
+        F.count("*").alias("requests"), F.count_if(F.col("browser") == "bot").alias("robot_requests"))
+    old = _listed(blocklist).select(F.col("_listed_ip").alias("fraud_ip"), F.lit(True).alias("listed"))
+    both = seen.join(old, "fraud_ip", "full").select(
+        "fraud_ip", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("requests", "robot_requests")),
+        F.coalesce("listed", F.lit(False)).alias("listed"))
+    return both.where(F.col("listed") | (2 * F.col("robot_requests") > F.col("requests")))

@@ -74,6 +74,12 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def kept_requests(raw: DataFrame) -> DataFrame:
+    """Raw gateway rows that cleaning keeps, with all their columns."""
+    return raw.where(gateway_time("start_time").isNotNull() & F.col("user_ip").isNotNull()
+                     & F.col("host").isNotNull())
+
+
 def extract_beacon_hits(lines: DataFrame, line: str = "line") -> DataFrame:
     """Typed fields of every beacon line; fields that cannot be read are null."""
     return parse_beacon_lines(lines, line).select(*BEACON_FIELDS)

@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siterank.config import PERIOD_HORIZON_DAYS
+from siterank.functions.time import parse_compact_date
 from siterank.operators.sites import tag_sites
 from siterank.session import materialize
+from siterank.sources.history import HISTORY_COLUMNS
 
 # Columns a stored daily score must carry, in the order rejects are named.
 SCORE_COLUMNS = (
@@ -203,3 +205,60 @@ def rank_movers(history: DataFrame) -> DataFrame:
         F.lag("day").over(w).alias("previous_day"),
         (F.lag("rank_num").over(w) - F.col("rank_num")).alias("change"),
     )
+
+
+def repair_history(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored daily ranks that can be trusted, numbered anew, and the rows left out.
+
+    Rows that differ in ``rank_num`` alone are one row. Each row left out carries the
+    first ``reason`` that holds: ``bad_date`` (no real ``yyyyMMdd`` date), ``bad_metric`` (a
+    count, duration or score that is null, not finite or not above 0) or ``conflict``
+    (another usable row of the same site, log type and date has other values; nothing
+    tells which is right). The others are numbered within each date and log type by
+    falling score, equal scores by site. Repairing the result changes nothing.
+    """
+    values = [c for c in HISTORY_COLUMNS if c != "rank_num"]
+    key = ("target_site_id", "log_type_id", "date")
+    single = history.groupBy(*values).agg(F.min("rank_num").alias("rank_num"))
+    usable = F.lit(True)
+    for c in SCORE_COLUMNS:
+        usable = usable & _positive(c)
+    usable = usable & (F.col("rank_score") < float("inf"))  # NaN counts as larger
+    fault = F.when(parse_compact_date("date").isNull(), F.lit("bad_date")).when(~usable, F.lit("bad_metric"))
+    judged = materialize(single.withColumn("reason", fault))
+    good = judged.where(F.col("reason").isNull()).drop("reason")
+    row = F.struct(*HISTORY_COLUMNS)
+    keys = good.groupBy(*key).agg(F.count("*").alias("rows"), F.min(row).alias("row"))
+    conflicts = good.join(keys.where("rows > 1").select(*key), list(key), "left_semi").withColumn(
+        "reason", F.lit("conflict"))
+    columns = [*HISTORY_COLUMNS, "reason"]
+    rejected = judged.where(F.col("reason").isNotNull()).select(columns).unionByName(conflicts.select(columns))
+    kept = keys.where("rows = 1").select("row.*").drop("rank_num")
+    numbered = number_rows(kept, [F.desc("rank_score"), F.asc("target_site_id")],
+                           group=("date", "log_type_id"), name="rank_num")
+    return numbered.withColumn("rank_num", F.col("rank_num").cast("bigint")).select(*HISTORY_COLUMNS), rejected
+
+
+def combined_ranking(gateway: DataFrame, beacon: DataFrame) -> DataFrame:
+    """One daily ranking from the hits of both logs.
+
+    A site's ``visitors`` are its distinct beacon addresses of the day. A site without
+    any gets its gateway addresses scaled by B / G: the sums of beacon and gateway
+    visitors over all sites that have both on that day (null if there is none). Sites
+    are ranked by falling visitors, nulls last, then by name. Ties are judged on whole
+    numbers, visitors times G, so that a scaled 3 equals 3.
+    """
+    count = lambda hits, name: hits.groupBy("day", "domain").agg(F.count_distinct("ip").alias(name))
+    sites = materialize(count(gateway, "gateway_visitors").join(
+        count(beacon, "beacon_visitors"), ["day", "domain"], "full"))
+    both = sites.where(F.col("gateway_visitors").isNotNull() & F.col("beacon_visitors").isNotNull())
+    levels = both.groupBy("day").agg(F.sum("gateway_visitors").alias("_g"), F.sum("beacon_visitors").alias("_b"))
+    whole = lambda c: F.col(c).cast("decimal(19,0)")
+    scaled = sites.join(F.broadcast(levels), "day", "left").withColumn("_order", F.coalesce(
+        whole("beacon_visitors") * F.coalesce(whole("_g"), F.lit(1).cast("decimal(19,0)")),
+        whole("gateway_visitors") * whole("_b")))
+    visitors = F.coalesce(F.col("beacon_visitors").cast("double"),
+                          F.col("_order").cast("double") / F.col("_g"))
+    ranked = number_rows(scaled.withColumn("visitors", visitors),
+                         [F.desc_nulls_last("_order"), F.asc("domain")], group=("day",))
+    return ranked.select("day", "domain", "gateway_visitors", "beacon_visitors", "visitors", "rank")

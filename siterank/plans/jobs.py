@@ -33,6 +33,7 @@ from siterank.operators.ranking import (
     history_window,
     period_rank,
     period_score,
+    repair_history,
 )
 from siterank.operators.sessions import daily_score
 from siterank.operators.sites import SuffixRules, suffix_rules
@@ -40,6 +41,7 @@ from siterank.plans.hits import beacon_hits, gateway_hits
 from siterank.session import materialize
 from siterank.sources.history import HISTORY_COLUMNS, scan_rank_history
 from siterank.sources.lookups import load_dimension
+from siterank.sources.rank_store import read_rank_store, replace_days
 from siterank.sources.sinks import (
     append_breakdown,
     append_unmatched,
@@ -251,10 +253,23 @@ def merge_rank_history(history: DataFrame, daily_ranks: DataFrame) -> DataFrame:
     return kept.select(*HISTORY_COLUMNS).unionByName(new.select(*HISTORY_COLUMNS))
 
 
-def store_rank_history(merged: DataFrame, path: str) -> None:
-    """Write a merged history as a new table; an existing folder is never touched.
+def update_rank_history(spark: SparkSession, daily_ranks: DataFrame, folder: str) -> None:
+    """Put daily ranks into the stored history below ``folder``; other days stay untouched.
 
-    Readers switch to the new folder once its commit marker exists, so the
-    stored history is replaced as a whole or not at all.
+    Readers see the old history until all is written, then the new one. After a stop,
+    running again with the same ranks gives the same history.
     """
-    merged.write.mode("errorifexists").parquet(path)
+    ranks = materialize(daily_ranks)
+    days = {row.date for row in history_rows(ranks).select("date").distinct().collect()}
+    stored = read_rank_store(spark, folder).where(F.col("date").isin(*days))
+    replace_days(merge_rank_history(stored, ranks), folder, days)
+
+
+def repair_rank_history(spark: SparkSession, folder: str, quarantine: str) -> None:
+    """Replace the stored history below ``folder`` by its usable rows, ranked anew.
+
+    The rows left out are written to ``quarantine`` first, with their reason.
+    """
+    kept, rejected = repair_history(read_rank_store(spark, folder))
+    write_quarantine(rejected, quarantine)
+    replace_days(kept, folder)

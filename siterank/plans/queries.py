@@ -18,13 +18,17 @@ from siterank.operators import blocklist as B
 from siterank.operators import clients as C
 from siterank.operators import geo as G
 from siterank.operators import ingest as I
+from siterank.operators import links as K
+from siterank.operators import profiles as P
 from siterank.operators import ranking as R
+from siterank.operators import related as O
 from siterank.operators import sessions as S
 from siterank.operators import sites as X
 from siterank.plans import hits as H
 from siterank.plans import jobs as J
 from siterank.session import work_folder
 from siterank.sources import lookups as L
+from siterank.sources import rank_store as D
 from siterank.sources import sinks as W
 from siterank.sources.history import scan_rank_history as _scan_history
 from siterank.sources.tables import read_table
@@ -323,6 +327,54 @@ def site_directory(spark: SparkSession, tables: str) -> DataFrame:
     return X.site_directory(daily_rank(spark, tables)).select("site_id", "domain")
 
 
+def _unlisted_hits(spark, tables) -> tuple[DataFrame, DataFrame]:
+    """Gateway and beacon hits without blocklisted addresses, each stored once."""
+    listed = _t(spark, tables, "blocklist")
+    gateway = H.gateway_hits(_t(spark, tables, "gateway_log"), _rules(spark, tables), listed)
+    beacon = B.drop_blocklisted(_beacon(spark, tables), listed)
+    return _stored_hits(gateway, "gateway-hits"), _stored_hits(beacon, "beacon-hits")
+
+
+def combined_ranking(spark: SparkSession, tables: str) -> DataFrame:
+    """One daily ranking over both logs, gateway visitors scaled to beacon visitors."""
+    listed = _t(spark, tables, "blocklist")
+    gateway = H.gateway_hits(_t(spark, tables, "gateway_log"), _rules(spark, tables), listed)
+    return R.combined_ranking(gateway, B.drop_blocklisted(clean_beacon(spark, tables), listed))
+
+
+def site_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Best rank, reach, page views and main audience of every site."""
+    gateway, beacon = _unlisted_hits(spark, tables)
+    ranks = R.daily_rank(S.daily_score(gateway), "gateway")
+    return P.site_profiles(gateway, beacon, ranks, _t(spark, tables, "geo_ranges"))
+
+
+def refresh_blocklist(spark: SparkSession, tables: str) -> DataFrame:
+    """The blocklist with robots' addresses added, written as the next jobs' CSV."""
+    clients = _clients(spark, tables)
+    kept = I.kept_requests(_t(spark, tables, "gateway_log")).select(
+        F.col("user_ip").alias("ip"), "user_agent")
+    requests = C.add_client_labels(kept, "user_agent", clients).select("ip", "browser").unionByName(
+        _beacon(spark, tables).select("ip", "browser"))
+    new = _stored(B.refresh_blocklist(requests, _t(spark, tables, "blocklist")), "blocklist")
+    W.write_blocklist(new, f"{work_folder(spark, 'blocklist')}/csv")
+    return new
+
+
+# Sites among each other ----------------------------------------------------------
+
+def link_rank(spark: SparkSession, tables: str) -> DataFrame:
+    """Every site that links or is linked to, scored by the links that lead to it."""
+    requests = _t(spark, tables, "gateway_log").select("host", F.col("referer").alias("referrer")).unionByName(
+        extract_beacon_hits(spark, tables).select("host", "referrer"))
+    return K.link_rank(K.site_links(requests, _rules(spark, tables)))
+
+
+def similar_sites(spark: SparkSession, tables: str) -> DataFrame:
+    """For each site, the ten sites whose gateway audience is most similar."""
+    return O.similar_sites(drop_blocklisted(spark, tables))
+
+
 # Audience --------------------------------------------------------------------
 
 def _beacon_breakdown(spark, tables, dimension: str, column: str,
@@ -475,11 +527,19 @@ def period_job_recent(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def rank_history_merge(spark: SparkSession, tables: str) -> DataFrame:
-    """Stored history with the gateway job's daily ranks upserted, as a new stored table."""
-    merged = J.merge_rank_history(_t(spark, tables, "rank_history"), _gateway_ranks(spark, tables))
-    path = work_folder(spark, "rank-history")
-    J.store_rank_history(merged, path)
-    return spark.read.schema(merged.schema).parquet(path)
+    """Stored history with the gateway job's daily ranks put in, only their days rewritten."""
+    folder = work_folder(spark, "rank-history")
+    D.replace_days(_t(spark, tables, "rank_history"), folder)
+    J.update_rank_history(spark, _gateway_ranks(spark, tables), folder)
+    return D.read_rank_store(spark, folder)
+
+
+def repair_rank_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored history without repeated loads and unusable or contradictory rows, ranked anew."""
+    folder = work_folder(spark, "rank-history")
+    D.replace_days(_t(spark, tables, "rank_history"), folder)
+    J.repair_rank_history(spark, folder, quarantine=work_folder(spark, "quarantine"))
+    return D.read_rank_store(spark, folder)
 
 
 # Writers, read back ---------------------------------------------------------------

@@ -406,3 +406,33 @@ SITE_RETENTION_SQL = _with(
              FROM (SELECT DISTINCT domain, ip, day FROM hits) v)
        GROUP BY day, domain""",
 )
+
+SIMILAR_SITES_SQL = _with(
+    _GATEWAY_JOB_CTES,
+    """, audience AS (SELECT DISTINCT domain, ip FROM hits),
+       sizes AS (SELECT domain, count(*) AS n FROM audience GROUP BY domain),
+       pairs AS (
+         SELECT a.domain, b.domain AS similar_domain, count(*) AS shared
+         FROM audience a JOIN audience b ON a.ip = b.ip AND a.domain <> b.domain GROUP BY ALL),
+       compared AS (
+         SELECT p.*, shared / (s.n + o.n - shared) AS similarity
+         FROM pairs p JOIN sizes s ON s.domain = p.domain JOIN sizes o ON o.domain = similar_domain)
+       SELECT domain, similar_domain, shared, similarity,
+              row_number() OVER (PARTITION BY domain
+                                 ORDER BY similarity DESC, shared DESC, similar_domain) AS rank
+       FROM compared QUALIFY rank <= 10""",
+)
+
+REPAIR_RANK_HISTORY_SQL = f"""
+WITH single AS (SELECT DISTINCT * EXCLUDE (rank_num) FROM rank_history),
+usable AS (
+  SELECT * FROM single
+  WHERE {_HISTORY_DAY} IS NOT NULL AND daily_visitor_count > 0 AND daily_visit_count > 0
+    AND daily_session_count > 0 AND daily_session_duration > 0
+    AND rank_score > 0 AND isfinite(rank_score)),
+alone AS (
+  SELECT * FROM usable QUALIFY count(*) OVER (PARTITION BY target_site_id, log_type_id, date) = 1)
+SELECT *, row_number() OVER (PARTITION BY date, log_type_id
+                             ORDER BY rank_score DESC, target_site_id) AS rank_num
+FROM alone
+"""

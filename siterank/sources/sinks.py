@@ -41,6 +41,13 @@ def write_quarantine(rejects: DataFrame, path: str, mode: str = "errorifexists")
     rejects.write.mode(mode).parquet(path)
 
 
+def write_blocklist(blocklist: DataFrame, path: str) -> None:
+    """Write the listed addresses as CSV with header ``fraud_ip``; blanks around them are kept."""
+    blocklist.select("fraud_ip").write.mode("errorifexists").option("header", True).option(
+        "quoteAll", True).option("ignoreLeadingWhiteSpace", False).option(
+        "ignoreTrailingWhiteSpace", False).csv(path)
+
+
 def rank_table_rows(daily_rank: DataFrame) -> DataFrame:
     """Daily ranks in the stored CSV layout: no domain, day as ``yyyyMMdd``."""
     return daily_rank.select(

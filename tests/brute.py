@@ -53,7 +53,8 @@ def parse(line):
                 ts = dt.datetime(day.year, day.month, day.day, *map(int, t.groups()))
             except ValueError:
                 ts = None
-    host = decode(first(r"%3A%2F%2F(.*?)(?:%2F|&)", line))
+    address = re.split(r"(?<=&)(?=sessionId=)", line, maxsplit=1)[0]
+    host = decode(first(r"%3A%2F%2F(.*?)(?:%2F|&)", address))
     agent = first(r'&t=l.*?" "(.*)$', line)
     if agent is not None and agent.endswith('"'):
         agent = agent[:-1]
