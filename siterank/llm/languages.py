@@ -8,7 +8,6 @@ windows are scored and their probabilities averaged.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import partial
 
@@ -27,7 +26,6 @@ WIDTHS, FILTERS, CODE = (2, 3, 4), 16, 8
 SAMPLE_PER_LANGUAGE, MAX_LANGUAGES = 2000, 200
 
 UNKNOWN = "und"
-_letter = re.compile(r"[^\W\d_]")
 
 Weights = dict[str, np.ndarray]
 
@@ -123,8 +121,9 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
                     sample: int = SAMPLE_PER_LANGUAGE) -> tuple[list[str], Weights]:
     """Train on a sample of the rows that have a text and a language.
 
-    The sample takes about ``sample`` texts per language by a hash of the text,
-    and one stretch of each, starting at a place that the hash picks too.
+    The sample takes about ``sample`` texts per language by a hash of text and row,
+    and one stretch of each, starting at a place that the text's hash picks. If it is
+    empty, no language is learned.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "text is not null and lang is not null")
@@ -135,10 +134,12 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     parts = 1_000_000
     wanted = F.create_map(*[F.lit(x) for row in sizes for x in (
         row.lang, int(parts * min(1.0, sample / row["count"])))])
-    pick = F.xxhash64("text")
+    pick = F.xxhash64("text", F.monotonically_increasing_id())  # copies are picked one by one
     start = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - WINDOW, F.lit(1)))
     chosen = rows.where(F.pmod(pick, F.lit(parts)) < wanted[F.col("lang")]).select(
         "lang", F.substring("text", (start + 1).cast("int"), F.lit(WINDOW)).alias("text")).collect()
+    if not chosen:
+        return [], {}
     langs = sorted({row.lang for row in chosen})
     random = np.random.default_rng(0)
     windows = np.zeros((len(chosen), WINDOW), np.uint8)
@@ -171,7 +172,7 @@ def _predict(batches: Iterator[pa.RecordBatch], langs: list[str],
             found += [langs[k] for k in total.argmax(axis=1)]
             scores += total.max(axis=1).tolist()
         for i, text in enumerate(batch.column("text").to_pylist()):
-            if not text or not _letter.search(text):
+            if not text or not any(map(str.isalpha, text)):
                 found[i], scores[i] = UNKNOWN, 0.0
         yield pa.RecordBatch.from_arrays(
             [*batch.select([c for c in batch.schema.names if c != "text"]).columns,

@@ -41,11 +41,13 @@ BASE_RULES = (
     Rule("hex", "[0-9a-f]{32,}+"),
 )
 PROVIDER_RULES = (
-    Rule("private_key", "-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
+    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", version=2),
     Rule("code_host", "gh[pousr]_[A-Za-z0-9]{36,}+"),
     Rule("chat_app", "xox[abeprs]-[A-Za-z0-9-]{10,}+"),
     Rule("maps_key", "AIza[A-Za-z0-9_-]{35}"),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
+    # Only the start of a word can begin one, so long runs are read once.
+    Rule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}",
+         version=2),
 )
 RULES = BASE_RULES + PROVIDER_RULES
 

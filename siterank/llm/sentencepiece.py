@@ -18,6 +18,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ _word = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 
 # Characters of distinct words that are indexed at once.
 INDEX_CHARS = 500_000
+PORTION_BYTES = 2_000_000  # texts that are encoded together
 
 
 @dataclass
@@ -221,12 +223,18 @@ def encode_texts(texts: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
 
 def _encode(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [text or "" for text in batch.column("text").to_pylist()]
-        tokens, ends = encode_texts(texts, shared.value)
-        encoded = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens, pa.int32()))
-        rest = [name for name in batch.schema.names if name != "text"]
-        yield pa.RecordBatch.from_arrays(
-            [*batch.select(rest).columns, encoded], names=[*rest, "token_ids"])
+        rest = batch.select([name for name in batch.schema.names if name != "text"])
+        texts = batch.column("text")
+        ends = np.cumsum(pc.coalesce(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+        # Whole texts, until a portion has its bytes.
+        cuts = np.flatnonzero(np.diff(ends // PORTION_BYTES, prepend=0)).tolist()
+        for low, high in zip([0, *cuts], [*cuts, len(texts)], strict=True):
+            if low == high:
+                continue
+            tokens, bounds = encode_texts([text or "" for text in texts[low:high].to_pylist()], shared.value)
+            encoded = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(tokens, pa.int32()))
+            yield pa.RecordBatch.from_arrays(
+                [*rest.slice(low, high - low).columns, encoded], names=[*rest.schema.names, "token_ids"])
 
 
 def _decode(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
