@@ -41,10 +41,12 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark."""
     found = secrets.scan_versions(docs, work_folder(spark, "secret-ledger"))
-    spans = found.where(F.size("spans") > 0).select("doc_id", "spans").dropDuplicates(["doc_id"])
+    # Findings belong to a text, so rows with a repeated or null id get their own.
+    spans = found.where(F.size("spans") > 0).select("blob", "spans").dropDuplicates(["blob"])
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(
         secrets.redact(F.col("text"), F.col("spans")))
-    return docs.join(spans, "doc_id", "left").withColumn("text", text).withColumn(
+    blob = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+    return docs.withColumn("blob", blob).join(spans, "blob", "left").withColumn("text", text).withColumn(
         "n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
