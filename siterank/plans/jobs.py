@@ -89,9 +89,12 @@ def audience_counts(hits: DataFrame, dimensions, log_type: str,
     """Distinct visitors per label for every dimension the hits can supply.
 
     Location columns are added once when ranges are given and the hits lack
-    them; dimensions whose column is absent are skipped.
+    them; dimensions whose column is absent are skipped. Hits are reduced to
+    distinct visitors with their labels before these are located and counted.
     """
     wanted = {c for _, c in dimensions}
+    labels = [c for _, c in dimensions if c in hits.columns]
+    hits = hits.select("day", "domain", "visitor_id", "ip", *labels).distinct()
     if geo_ranges is not None and {"country", "province", "city"} & wanted and "country" not in hits.columns:
         hits = add_location(hits, "ip", geo_ranges)
     return label_visitors(hits, dimensions, log_type_id(log_type))

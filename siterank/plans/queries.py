@@ -381,6 +381,7 @@ def _beacon_breakdown(spark, tables, dimension: str, column: str,
                       approx_rsd: float | None = None) -> DataFrame:
     hits = _beacon(spark, tables)
     if column in ("country", "province", "city"):
+        hits = hits.select("day", "domain", "visitor_id", "ip").distinct()
         hits = G.add_location(hits, "ip", _t(spark, tables, "geo_ranges"))
     return A.dimension_breakdown(
         hits, _dictionary(spark, tables), dimension, column, log_type_id("beacon"), approx_rsd
