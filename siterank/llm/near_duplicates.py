@@ -13,10 +13,10 @@ long lists that common lines and phrases would make, and loses no candidate.
 Lists are never expanded into all pairs of similar texts. Texts with equal sets
 are one class from the start. Then each class is compared with the most central
 one that shares runs with it: copies that were edited in different places are
-closer to their common source than to each other. Classes around one centre are a
-*family*; those not linked to the centre are compared with the rest of the family
-in blocks, which return links only. Pairs of classes from different families and
-groups are compared one by one.
+closer to their common source than to each other. Centres have centres too, and
+all classes that hang together in this way are a *family*. What the links to centres
+leave apart in a family is compared in blocks, which return links only. Pairs of
+classes from different families are compared one by one.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ SMALL, MEDIUM, SURE = 26, 20, 6
 # exact comparison follows.
 MARGIN = 0.15
 
-# Classes whose similarity to the centre is about FAMILY or more belong to its
+# Classes whose similarity to their centre is about FAMILY or more belong to its
 # family. Blocks hold up to BLOCK sets; sets of more than FINE shingles are
 # estimated from as many, within FINE_MARGIN (over four standard deviations).
 FAMILY = 50
@@ -153,9 +153,9 @@ def _common(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
 def _block_links(table: pa.Table, percent: int) -> pa.Table:
     """Similar pairs between two blocks of a family; ``sure`` if their full sets were compared.
 
-    Pairs in which both are linked to the centre are left out.
+    Pairs within one part, which links connect already, are left out.
     """
-    ids, linked = table.column("id").to_numpy(), table.column("linked").to_numpy()
+    ids, part = table.column("id").to_numpy(), table.column("part").to_numpy()
     block = table.column("block").to_numpy()
     sets = [np.frombuffer(x, np.uint64) for x in table.column("fine").to_pylist()]
     one, other = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
@@ -169,25 +169,35 @@ def _block_links(table: pa.Table, percent: int) -> pa.Table:
     sure = known == np.uint64(2**64 - 1)
     least = np.where(sure, percent, percent - 100 * FINE_MARGIN)
     similar = 100 * common.astype(float) >= least * (below - common)
-    similar &= ~np.logical_and.outer(linked[one], linked[other])
-    similar &= ids[one][:, None] != ids[other]
+    similar &= part[one][:, None] != part[other]
     x, y = np.nonzero(similar)
     return pa.table({"a": pa.array(ids[one][x], pa.int64()), "b": pa.array(ids[other][y], pa.int64()),
                      "sure": pa.array(sure[x, y], pa.bool_())})
 
 
 def _family_pairs(families: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Similar pairs within families; ``families`` has ``id``, ``family`` and ``linked``."""
-    unfinished = families.groupBy("family").agg(
-        F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.min("linked").alias("all_linked"),
-        F.count("*").alias("size")).where("size > 1 and not all_linked")
-    members = families.join(unfinished.select("family", "blocks"), "family").join(docs, "id").select(
-        "id", "family", "linked", "blocks",
-        F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"), "text")
+    """Similar pairs within families; ``families`` has ``id``, ``family`` and ``part``.
+
+    Links connect the members of a part already. The largest part of a family meets
+    only the other members, so a large family that is nearly connected costs little.
+    """
+    in_blocks = lambda size: F.ceil(size / BLOCK).cast("int")
+    unfinished = families.groupBy("family", "part").agg(F.count("*").alias("size")).groupBy("family").agg(
+        F.max_by("part", F.struct("size", "part")).alias("core"), F.max("size").alias("core_size"),
+        F.sum("size").alias("size")).where("core_size < size").select(
+        "family", "core", in_blocks(F.col("core_size")).alias("core_blocks"),
+        in_blocks(F.col("size") - F.col("core_size")).alias("blocks"))
+    in_core = F.col("part") == F.col("core")
+    place = lambda blocks: F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int")
+    members = families.join(unfinished, "family").join(docs, "id").select(
+        "id", "family", "part",
+        F.when(in_core, F.col("blocks") + place("core_blocks")).otherwise(place("blocks")).alias("block"),
+        F.when(in_core, F.col("blocks")).otherwise(F.col("blocks") + F.col("core_blocks")).alias("meets"),
+        "text")
     sets = members.mapInArrow(
         partial(_fine_sketches, width=width),
-        "id long, family long, linked boolean, blocks int, block int, fine binary")
-    met = sets.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        "id long, family long, part long, block int, meets int, fine binary")
+    met = sets.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
     return met.groupBy("family", F.least("block", "with").alias("low"),
                        F.greatest("block", "with").alias("high")).applyInArrow(
         lambda table: _block_links(table, percent), "a long, b long, sure boolean")
@@ -253,9 +263,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     stars = store(_estimated(nearest.select(F.col("id").alias("a"), "b"), classes, FAMILY), "stars")
     linked = store(_confirmed(stars.where(F.col("estimate") >= percent / 100 - MARGIN),
                               texts, width, percent), "star-links")
-    families = store(stars.join(linked.withColumn("linked", F.lit(True)), ["a", "b"], "left").select(
-        F.col("a").alias("id"), F.col("b").alias("family"),
-        F.coalesce("linked", F.lit(False)).alias("linked")).distinct(), "families")
+    families = store(connected_components(stars).select(
+        F.col("node").alias("id"), F.col("component").alias("family")).join(
+        connected_components(linked).select(F.col("node").alias("id"), "component"), "id", "left").select(
+        "id", "family", F.coalesce("component", "id").alias("part")), "families")
     near = store(_family_pairs(families, texts, width, percent), "family-pairs")
     linked = linked.unionByName(near.where("sure").select("a", "b")).unionByName(
         store(_confirmed(near.where("not sure"), texts, width, percent), "family-links"))
