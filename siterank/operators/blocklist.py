@@ -25,6 +25,13 @@ def drop_blocklisted(hits: DataFrame, blocklist: DataFrame, ip: str = "ip") -> D
     return hits.join(listed, F.col(ip) == F.col("_listed_ip"), "left_anti")
 
 
+def flag_listed(hits: DataFrame, blocklist: DataFrame, ip: str = "ip") -> DataFrame:
+    """Add ``listed``: whether the address equals a listed value exactly."""
+    listed = bounded(_listed(blocklist), what="blocklist")
+    return hits.join(listed, F.col(ip) == F.col("_listed_ip"), "left").withColumn(
+        "listed", F.col("_listed_ip").isNotNull()).drop("_listed_ip")
+
+
 def blocklist_impact(hits: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Per (day, domain): hits and visitors, and how many of each are listed.
 

@@ -39,7 +39,8 @@ def second_gaps(hits: DataFrame) -> DataFrame:
     return visit_seconds(hits).withColumn("gap", gap)
 
 
-def _starts_session(gap_seconds: int):
+def starts_session(gap_seconds: int = SESSION_GAP_SECONDS):
+    """Whether a row of :func:`second_gaps` begins a session."""
     return F.col("gap").isNull() | (F.col("gap") > gap_seconds)
 
 
@@ -62,7 +63,7 @@ def sessionize(hits: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
         .orderBy("ts")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    starts = F.when(_starts_session(gap), 1).otherwise(0)
+    starts = F.when(starts_session(gap), 1).otherwise(0)
     return second_gaps(hits).select(
         "day", "domain", "ip", "ts", F.sum(starts).over(w).cast("int").alias("session")
     )
@@ -71,7 +72,7 @@ def sessionize(hits: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
 def visitor_sessions(hits: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Sessions of each visitor per day and site."""
     return second_gaps(hits).groupBy(*VISIT_KEY).agg(
-        F.count_if(_starts_session(gap)).alias("sessions")
+        F.count_if(starts_session(gap)).alias("sessions")
     )
 
 
@@ -85,7 +86,7 @@ def site_metrics(hits: DataFrame, first_hit: int = FIRST_HIT_SECONDS,
     return g.groupBy("day", "domain").agg(
         F.count_if(F.col("gap").isNull() & F.col("ip").isNotNull()).alias("visitors"),
         F.sum("hits").cast("bigint").alias("page_views"),
-        F.count_if(_starts_session(gap)).alias("sessions"),
+        F.count_if(starts_session(gap)).alias("sessions"),
         F.sum(F.coalesce(F.col("gap"), F.lit(first_hit))).cast("bigint").alias("dwell_seconds"),
     )
 

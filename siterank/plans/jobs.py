@@ -268,6 +268,20 @@ def update_rank_history(spark: SparkSession, daily_ranks: DataFrame, folder: str
     replace_days(merge_rank_history(stored, ranks), folder, days)
 
 
+def ranking_cycle(daily_ranks: DataFrame, folder: str, out: str) -> DataFrame:
+    """Bring daily ranks into the stored history and publish the period ranking over it.
+
+    The ranking is written to ``out`` as one ordered CSV file. The result adds the name of
+    each site that ``daily_ranks`` holds; the history itself knows sites by key only.
+    """
+    ranks = materialize(daily_ranks)
+    spark = ranks.sparkSession
+    update_rank_history(spark, ranks, folder)
+    ranking = period_job(read_rank_store(spark, folder), out=out)
+    names = ranks.select("site_id", "domain").distinct()
+    return ranking.join(names, "site_id", "left").select("site_id", "domain", "period_score", "rank")
+
+
 def repair_rank_history(spark: SparkSession, folder: str, quarantine: str) -> None:
     """Replace the stored history below ``folder`` by its usable rows, ranked anew.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from siterank.config import BEACON_DIMENSIONS, GATEWAY_DIMENSIONS, log_type_id
 from siterank.operators import audience as A
+from siterank.operators import audit as U
 from siterank.operators import blocklist as B
 from siterank.operators import clients as C
 from siterank.operators import geo as G
@@ -24,6 +25,7 @@ from siterank.operators import ranking as R
 from siterank.operators import related as O
 from siterank.operators import sessions as S
 from siterank.operators import sites as X
+from siterank.operators import visits as V
 from siterank.plans import hits as H
 from siterank.plans import jobs as J
 from siterank.session import work_folder
@@ -361,6 +363,17 @@ def refresh_blocklist(spark: SparkSession, tables: str) -> DataFrame:
     return new
 
 
+def daily_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """What became of every input row of the daily jobs, per log type and day."""
+    return U.daily_audit(_t(spark, tables, "gateway_log"), _t(spark, tables, "beacon_log"),
+                         _t(spark, tables, "blocklist"), _rules(spark, tables))
+
+
+def visitor_impact(spark: SparkSession, tables: str) -> DataFrame:
+    """Each gateway rank with what is left of it without the site's weightiest address."""
+    return U.visitor_impact(drop_blocklisted(spark, tables))
+
+
 # Sites among each other ----------------------------------------------------------
 
 def link_rank(spark: SparkSession, tables: str) -> DataFrame:
@@ -375,8 +388,30 @@ def similar_sites(spark: SparkSession, tables: str) -> DataFrame:
     return O.similar_sites(drop_blocklisted(spark, tables))
 
 
+def site_flows(spark: SparkSession, tables: str) -> DataFrame:
+    """Where the gateway visitors of each site go next."""
+    return V.site_flows(drop_blocklisted(spark, tables))
+
+
 # Audience --------------------------------------------------------------------
 
+def weekly_reach(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct gateway visitors of each site over seven days, and their share of all."""
+    return V.weekly_reach(drop_blocklisted(spark, tables))
+
+
+def beacon_hourly_traffic(spark: SparkSession, tables: str) -> DataFrame:
+    """Beacon hits and distinct addresses per day, hour as logged, and site."""
+    return S.hourly_traffic(clean_beacon(spark, tables))
+
+
+def page_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Views, visitors, entries, exits and bounces of every page in the beacon log."""
+    hits = X.add_sites(extract_beacon_hits(spark, tables), "host", _rules(spark, tables)).select(
+        "ts", "day", "ip", "domain", F.regexp_extract("path", "^[^?#]*", 0).alias("page")).dropna()
+    return V.page_report(B.drop_blocklisted(hits, _t(spark, tables, "blocklist")))
+
+
 def _beacon_breakdown(spark, tables, dimension: str, column: str,
                       approx_rsd: float | None = None) -> DataFrame:
     hits = _beacon(spark, tables)
@@ -543,6 +578,13 @@ def repair_rank_history(spark: SparkSession, tables: str) -> DataFrame:
     return D.read_rank_store(spark, folder)
 
 
+def ranking_cycle(spark: SparkSession, tables: str) -> DataFrame:
+    """Both daily jobs, their ranks in the stored history, and the period ranking over all."""
+    folder = work_folder(spark, "rank-history")
+    D.replace_days(_t(spark, tables, "rank_history"), folder)
+    return J.ranking_cycle(daily_job(spark, tables), folder, out=work_folder(spark, "period-rank"))
+
+
 # Writers, read back ---------------------------------------------------------------
 
 def write_rank_tables(spark: SparkSession, tables: str) -> DataFrame:

@@ -436,3 +436,44 @@ SELECT *, row_number() OVER (PARTITION BY date, log_type_id
                              ORDER BY rank_score DESC, target_site_id) AS rank_num
 FROM alone
 """
+
+WEEKLY_REACH_SQL = _with(
+    _GATEWAY_JOB_CTES,
+    """, days AS (SELECT CAST(unnest(range(min(day), max(day) + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS day
+                 FROM hits),
+       windows AS (SELECT d.day, h.domain, h.ip FROM days d
+                   JOIN (SELECT DISTINCT day, domain, ip FROM hits) h
+                     ON h.day <= d.day AND h.day > d.day - INTERVAL 7 DAY),
+       everyone AS (SELECT day, count(DISTINCT ip) AS n FROM windows GROUP BY day)
+       SELECT day, domain, count(DISTINCT ip) AS visitors, count(DISTINCT ip) / any_value(n) AS reach
+       FROM windows JOIN everyone USING (day) GROUP BY day, domain""",
+)
+
+SITE_FLOWS_SQL = _with(
+    _GATEWAY_JOB_CTES,
+    """, steps AS (
+         SELECT ip, domain, lead(domain) OVER w AS next_domain,
+                epoch_us(lead(ts) OVER w) // 1000000 - epoch_us(ts) // 1000000 AS apart
+         FROM hits WINDOW w AS (PARTITION BY day, ip ORDER BY ts, domain))
+       SELECT domain, next_domain, count(*) AS moves, count(DISTINCT ip) AS visitors,
+              count(*) / sum(count(*)) OVER (PARTITION BY domain) AS share
+       FROM steps WHERE domain <> next_domain AND apart <= 1800 GROUP BY domain, next_domain""",
+)
+
+VISITOR_IMPACT_SQL = _with(
+    _GATEWAY_JOB_CTES,
+    """, visits AS (
+         SELECT day, domain, ip, count_if(gap IS NULL OR gap > 1800) AS s, sum(coalesce(gap, 25)) AS d
+         FROM gaps GROUP BY ALL),
+       without AS (
+         SELECT r.day, r.domain, r.score, r.rank, v.ip,
+                (visitors - 1 + sessions - s) / 2.0 * (dwell_seconds - d) AS score_without
+         FROM ranked r JOIN visits v USING (day, domain)
+         QUALIFY row_number() OVER (PARTITION BY r.day, r.domain ORDER BY score_without, v.ip) = 1)
+       SELECT day, domain, score, rank, ip AS top_ip, score_without,
+              CASE WHEN score_without > 0 THEN 1 + (
+                SELECT count(*) FROM ranked o WHERE o.day = w.day AND o.domain <> w.domain
+                  AND (o.score > w.score_without OR o.score = w.score_without AND o.domain < w.domain)) END
+                AS rank_without
+       FROM without w""",
+)
