@@ -32,8 +32,12 @@ RANK_CSV_SCHEMA = (
 
 
 def write_hits(hits: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Store hits as Parquet partitioned by day, so later reads prune days."""
-    hits.write.mode(mode).partitionBy("day").parquet(path)
+    """Store hits as Parquet partitioned by day, so later reads prune days.
+
+    Each day's hits are brought together first and written as a few files of even size.
+    Adaptive execution, on by default, splits a day that is too large for one task.
+    """
+    hits.hint("rebalance", "day").write.mode(mode).partitionBy("day").parquet(path)
 
 
 def write_quarantine(rejects: DataFrame, path: str, mode: str = "errorifexists") -> None:

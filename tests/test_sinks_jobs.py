@@ -139,3 +139,12 @@ def test_replayed_stream_batch_appends_nothing(spark, small):
     first = spark.read.parquet(table).count()
     append_new_hits(batch, table)
     assert spark.read.parquet(table).count() == first == batch.count()
+
+
+def test_hits_of_a_day_are_written_together(spark, tmp_path):
+    hits = spark.range(0, 4000, 1, 8).selectExpr(
+        "date_add(DATE'2024-01-01', CAST(id % 5 AS int)) AS day", "CAST(id AS string) AS ip")
+    sinks.write_hits(hits, str(tmp_path / "hits"))
+    files = [len(list(day.glob("*.parquet"))) for day in (tmp_path / "hits").glob("day=*")]
+    assert files == [1] * 5
+    assert spark.read.parquet(str(tmp_path / "hits")).distinct().count() == 4000
