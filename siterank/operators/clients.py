@@ -6,31 +6,25 @@ matches somewhere in the agent gives the label. The rule table is
 configuration of bounded size; it is compiled once into a single CASE
 expression that runs inside whole-stage code generation.
 
-On a batch, each distinct agent is labelled once and the labels are joined
-back: there are far fewer distinct agents than hits, so the regular
-expressions run once per agent instead of once per hit. The labelled agents
-are stored once in the checkpoint folder, broadcast when their row count is
-within a bound and joined with a shuffle otherwise. On a stream, the
-expression labels every row.
+Every row is labelled where it is read: most rules only list texts, and looking
+these up costs less than a shuffle or a second read of the log would.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siterank.config import UNKNOWN_CLIENT
-from siterank.session import bounded, materialize
 
 # Rule tables larger than this are rejected rather than compiled.
 MAX_CLIENT_RULES = 5000
 
-# Distinct agents up to this count are broadcast back to the hits.
-MAX_BROADCAST_AGENTS = 200_000
-
 _KINDS = ("browser", "os")
 
 
@@ -56,15 +50,32 @@ def client_rules(rules: DataFrame) -> ClientRules:
     return ClientRules(tuple(by_kind["browser"]), tuple(by_kind["os"]))
 
 
-# A pattern made only of plain characters and escaped punctuation matches
-# exactly where its unescaped text occurs, so it is tested with ``contains``.
-_PLAIN = re.compile(r"(?:[^\\^$.|?*+()\[\]{}]|\\[^A-Za-z0-9])*")
+# Plain characters and escaped punctuation.
+_PLAIN = re.compile(r"(?:[^\\^$.|?*+()\[\]{}]|\\[^A-Za-z0-9])+")
+
+
+def _plain_texts(pattern: str) -> list[str] | None:
+    """The texts that a pattern lists, or None if it is more than a list of texts."""
+    if pattern.startswith("(") and pattern.endswith(")"):
+        pattern = pattern[1:-1]
+    texts = pattern.split("|")
+    if not all(_PLAIN.fullmatch(text) for text in texts):
+        return None
+    return [re.sub(r"\\(.)", r"\1", text) for text in texts]
 
 
 def _matches(agent: Column, pattern: str) -> Column:
-    if _PLAIN.fullmatch(pattern):
-        return agent.contains(re.sub(r"\\(.)", r"\1", pattern))
-    return agent.rlike(pattern)
+    """Whether the pattern matches; texts are looked up without a regular expression."""
+    any_case = pattern.startswith("(?i)")
+    texts = _plain_texts(pattern.removeprefix("(?i)"))
+    if texts is None:
+        return agent.rlike(pattern)
+    if not any_case:
+        return reduce(or_, [agent.contains(text) for text in texts])
+    lowered = F.lower(agent)
+    found = reduce(or_, [lowered.contains(text.lower()) for text in texts])
+    # Patterns ignore the case of ASCII letters only.
+    return F.when(F.octet_length(agent) == F.length(agent), found).otherwise(agent.rlike(pattern))
 
 
 def _label(agent: Column, ordered: tuple[tuple[str, str], ...]) -> Column:
@@ -92,38 +103,13 @@ def os_label(agent: Column | str, rules: ClientRules, browser: Column | None = N
     return F.when(browser == F.lit("bot"), F.lit(UNKNOWN_CLIENT)).otherwise(label)
 
 
-def _label_rows(df: DataFrame, agent: str, rules: ClientRules) -> DataFrame:
+def add_client_labels(df: DataFrame, agent: str, rules: ClientRules) -> DataFrame:
+    """Add ``browser`` and ``os`` columns from column ``agent``."""
     df = df.withColumn("browser", browser_label(agent, rules))
     return df.withColumn("os", os_label(agent, rules, F.col("browser")))
 
 
-def add_client_labels(df: DataFrame, agent: str, rules: ClientRules,
-                      per_row: bool = False, agents_from: DataFrame | None = None) -> DataFrame:
-    """Add ``browser`` and ``os`` columns from column ``agent``.
-
-    Streams, and batches with ``per_row`` set, label every row with the
-    compiled expression; other batches label distinct agents and join back.
-    ``agents_from`` may name a cheaper DataFrame whose ``agent`` column holds
-    every agent of ``df`` (for instance, agents cut from the raw lines before
-    any join), so that listing the agents does not repeat ``df``'s work.
-    """
-    if per_row or df.isStreaming:
-        return _label_rows(df, agent, rules)
-    source = df if agents_from is None else agents_from
-    agents = _label_rows(source.select(F.col(agent).alias("_agent")).distinct(), "_agent", rules)
-    agents = agents.select(
-        "_agent", F.col("browser").alias("_agent_browser"), F.col("os").alias("_agent_os")
-    )
-    side = bounded(materialize(agents), MAX_BROADCAST_AGENTS, "distinct user agents")
-    joined = df.join(side, df[agent].eqNullSafe(side["_agent"]), "left")
-    return (
-        joined.withColumn("browser", F.col("_agent_browser"))
-        .withColumn("os", F.col("_agent_os"))
-        .drop("_agent", "_agent_browser", "_agent_os")
-    )
-
-
 def classify_clients(agents: DataFrame, rules: ClientRules, agent: str = "user_agent") -> DataFrame:
     """One row per distinct agent, null included: (user_agent, browser, os)."""
     distinct = agents.select(F.col(agent).alias("user_agent")).distinct()
-    return _label_rows(distinct, "user_agent", rules).select("user_agent", "browser", "os")
+    return add_client_labels(distinct, "user_agent", rules).select("user_agent", "browser", "os")

@@ -97,11 +97,3 @@ def bounded(df: DataFrame, limit: int = MAX_BROADCAST_ROWS, what: str = "lookup"
     if rows <= limit:
         return F.broadcast(df)
     return df
-
-
-def require_bounded(df: DataFrame, limit: int, what: str) -> DataFrame:
-    """Broadcast hint for a table that must be small, or fail with a message."""
-    rows = df.limit(limit + 1).count()
-    if rows > limit:
-        raise ValueError(f"{what} has more than {limit} rows; it cannot be broadcast")
-    return F.broadcast(df)

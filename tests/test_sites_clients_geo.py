@@ -5,6 +5,8 @@ Hosts, addresses and user agents below are made up for the tests.
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from siterank.operators import clients, geo, sites
@@ -188,3 +190,14 @@ def test_sites_from_encoded_urls(spark, rules, url, domain, status):
     df = spark.createDataFrame([(url,)], "url string")
     got = sites.sites_from_urls(df, rules, decode=True).collect()
     assert [(r.domain, r.status) for r in got] == [(domain, status)]
+
+
+def test_listed_texts_match_like_regular_expressions(spark):
+    patterns = ["(?i)(bot|spider)", "A/1\\.0|B C", "(a|b)+x", "k\\|l", "(?i)kiosk"]
+    agents = ["xBOTx", "SPIDER", "spıder", "A/1.0", "A/1x0", "B C", "abx", "k|l", "kl",
+              "KIOSK", "KIOSK", "é Bot", "", None]
+    rules = clients.ClientRules(tuple((p, str(i)) for i, p in enumerate(patterns)), ())
+    rows = spark.createDataFrame([(a,) for a in agents], "user_agent string")
+    expected = {a: next((str(i) for i, p in enumerate(patterns)
+                         if a is not None and re.search(p, a, re.ASCII)), "unknown") for a in agents}
+    assert {r.user_agent: r.browser for r in clients.classify_clients(rows, rules).collect()} == expected
