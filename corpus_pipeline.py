@@ -14,44 +14,76 @@ from siterank.llm import decontaminate, languages, near_duplicates, secrets, sen
 from siterank.llm.queries import tokenizer_model
 from siterank.session import work_folder
 
+# The number of a stored row, where ids may be missing or repeated.
+ROW = "_row"
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """Each text with its whole row in the place of an id."""
+    return docs.select(F.struct(*docs.columns).alias("doc"), "text")
+
+
+# Above this probability the network's language replaces the given one.
+SURE_LANGUAGE = 0.9
+
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognizable language; name that of unlabelled ones."""
+    """Drop documents without a recognizable language; correct and complete the languages.
+
+    Null texts and texts without letters go. The given language stays only where the
+    network is unsure. If no document names its language, none can be learned and all stay.
+    """
     langs, weights = languages.learn_languages(docs)
-    found = languages.predict_languages(
-        docs.select(F.struct(*docs.columns).alias("doc"), "text"), langs, weights, id_col="doc")
-    known = found.where(F.col("lang_pred") != languages.UNKNOWN)
-    return known.select("doc.*", "lang_pred").withColumn(
-        "lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    if not langs:
+        return docs
+    found = languages.predict_languages(_by_row(docs), langs, weights, id_col="doc")
+    given = F.when(F.col("score") < SURE_LANGUAGE, F.col("doc.lang"))
+    return found.where(F.col("lang_pred") != languages.UNKNOWN).select(*[
+        F.coalesce(given, "lang_pred").alias("lang") if name == "lang" else F.col("doc")[name].alias(name)
+        for name in docs.columns])
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
-    found = near_duplicates.near_duplicates(docs)
-    return docs.join(found.where("doc_id = component_id").select("doc_id").distinct(),
-                     "doc_id", "left_semi")
+    """Keep the document with the smallest id of every group of near-duplicates.
+
+    Rows are numbered and stored first, so those with repeated or null ids are grouped like
+    any other; a null id counts as the largest. Null and empty texts stay.
+    """
+    path = work_folder(spark, "numbered-documents")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    groups = near_duplicates.near_duplicates(numbered, id_col=ROW).select(ROW, "component_id")
+    smallest = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    kept = numbered.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(
+        F.min_by(ROW, smallest).alias(ROW))
+    return numbered.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that share a passage with the benchmark."""
-    found = decontaminate.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti")
+    """Drop documents that share a passage with the benchmark.
+
+    Every row is judged by its own text, whatever its id. Null and empty texts stay.
+    """
+    found = decontaminate.contamination(
+        _by_row(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="doc")
+    return found.where("n_hit = 0").select("doc.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets in the texts by a mark."""
+    """Replace secrets in the texts by a mark; null texts stay null."""
     found = secrets.scan_versions(docs, work_folder(spark, "secret-ledger"))
     # Findings belong to a text, so rows with a repeated or null id get their own.
-    spans = found.where(F.size("spans") > 0).select("blob", "spans").dropDuplicates(["blob"])
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(
-        secrets.redact(F.col("text"), F.col("spans")))
+    spans = found.where(F.size("spans") > 0).select(
+        F.col("blob").alias("_blob"), F.col("spans").alias("_spans")).dropDuplicates(["_blob"])
+    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(
+        secrets.redact(F.col("text"), F.col("_spans")))
     blob = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
-    return docs.withColumn("blob", blob).join(spans, "blob", "left").withColumn("text", text).withColumn(
+    return docs.withColumn("_blob", blob).join(spans, "_blob", "left").withColumn("text", text).withColumn(
         "n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document; null and empty texts have none."""
     return sentencepiece.encode(docs, sentencepiece.load_vocabulary(tokenizer_model()))
 
 
