@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siterank.llm.words import ROW_KEY, aligned, with_row_key, word_count, words
+from siterank.session import bounded
 
 WINDOW = 10
 GRAM = 5
@@ -66,15 +67,14 @@ def _surroundings(pos: Column, window: int, gram: int) -> tuple[Column, Column]:
 
 
 def _matched_ranges(docs: DataFrame, items: DataFrame, window: int, gram: int) -> DataFrame:
-    """Word ranges of documents that equal at least ``window`` words of an item."""
+    """Word ranges of documents that equal at least ``window`` words of items."""
     around, before = _surroundings(F.col("pos"), window, gram)
     item_prints = _prints(items, ["item_id"], window, gram).select(
         "item_id", "hash", around.alias("item_words"), before.alias("item_before"),
-    ).distinct()
-    if item_prints.count() <= MAX_BROADCAST_FINGERPRINTS:
-        item_prints = F.broadcast(item_prints)
+    ).groupBy("hash", "item_words", "item_before").agg(F.collect_set("item_id").alias("item_ids"))
+    item_prints = bounded(item_prints, MAX_BROADCAST_FINGERPRINTS)
     hits = _prints(docs, ROW_KEY, window, gram).join(item_prints, "hash").select(
-        *ROW_KEY, "item_id", "pos", "item_words", "item_before",
+        *ROW_KEY, "item_ids", "pos", "item_words", "item_before",
         around.alias("doc_words"), before.alias("doc_before"),
     )
     # How far a common window may begin before the k-gram: each such pair of slices is compared.
@@ -85,10 +85,10 @@ def _matched_ranges(docs: DataFrame, items: DataFrame, window: int, gram: int) -
         & (F.size("doc_words") - F.col("doc_before") + back >= window)
     )
     backs = F.filter(F.sequence(F.lit(0), F.lit(window - gram)), same)
-    return hits.select(*ROW_KEY, "item_id", "pos", F.explode_outer(backs).alias("back")).where(
+    return hits.select(*ROW_KEY, "item_ids", "pos", F.explode_outer(backs).alias("back")).where(
         F.col("back").isNotNull()
     ).select(
-        *ROW_KEY, "item_id", (F.col("pos") - F.col("back")).alias("first"),
+        *ROW_KEY, "item_ids", (F.col("pos") - F.col("back")).alias("first"),
         (F.col("pos") - F.col("back") + window - 1).alias("last"),
     )
 
@@ -98,17 +98,29 @@ def _short_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     longest = F.array_max(
         F.transform("words", lambda w, i: F.struct(F.length(w).alias("n"), (-i).alias("at")))
     )
-    postings = items.withColumn("at", -longest["at"]).select(
+    texts = items.groupBy("words").agg(F.collect_set("item_id").alias("item_ids"))
+    postings = texts.withColumn("at", -longest["at"]).select(
         F.get("words", F.col("at")).alias("word"), F.col("at").alias("offset"),
         F.col("words").alias("phrase"), F.lit(0).alias("phrase_offset"),
-        F.size("words").alias("n"), "item_id",
+        F.size("words").alias("n"), "item_ids",
     )
-    return aligned(docs, postings).select(
-        *ROW_KEY, "item_id", F.col("start").alias("first"),
+    return aligned(docs, bounded(postings, MAX_BROADCAST_FINGERPRINTS)).select(
+        *ROW_KEY, "item_ids", F.col("start").alias("first"),
         (F.col("start") + F.col("n") - 1).alias("last"),
     )
 
 
+def _covered(ranges: Column) -> Column:
+    """How many words lie in any of the ranges ``first`` to ``last``."""
+    added = lambda done, r: F.greatest(
+        F.lit(0), r["last"] - F.greatest(r["first"], done["next"]) + 1)
+    return F.aggregate(
+        F.array_sort(ranges), F.struct(F.lit(0).alias("n"), F.lit(0).alias("next")),
+        lambda done, r: F.struct((done["n"] + added(done, r)).alias("n"),
+                                 F.greatest(done["next"], r["last"] + 1).alias("next")),
+        lambda done: done["n"].cast("long"))
+
+
 def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
                   text_col: str = "text", item_id_col: str = "item_id",
                   item_text_col: str = "text", window: int = WINDOW,
@@ -133,10 +145,9 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
     short = item_tokens.where(F.size("words").between(1, window - 1))
     if not short.isEmpty():
         ranges = ranges.unionByName(_short_items(tokens, short))
-    places = ranges.select(*ROW_KEY, "item_id", F.explode(F.sequence("first", "last")).alias("at"))
-    found = places.groupBy(*ROW_KEY).agg(
-        F.count_distinct("at").alias("n_hit"),
-        F.array_sort(F.collect_set("item_id")).alias("items"),
+    found = ranges.groupBy(*ROW_KEY).agg(
+        _covered(F.collect_set(F.struct("first", "last"))).alias("n_hit"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("items"),
     )
     return keyed.select(F.col("id").alias(id_col), *ROW_KEY,
                         word_count(F.col("text")).alias("n_words")).join(

@@ -92,7 +92,7 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     keyed = with_row_key(docs, id_col, text_col).withColumn("words", words(F.col("text")))
     tokens = keyed.select(*ROW_KEY, "words")
     places = (
-        aligned(tokens, _postings(tokens, notices, indexed))
+        aligned(tokens, F.broadcast(_postings(tokens, notices, indexed)))
         .groupBy(*ROW_KEY, "notice", "label", "basic", "start")
         .agg((F.count_distinct("offset") / F.first("keep")).alias("share"))
     )

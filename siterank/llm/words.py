@@ -60,11 +60,11 @@ def aligned(tokens: DataFrame, postings: DataFrame) -> DataFrame:
     other columns are passed on. The result has one row per agreeing word, with
     ``start``, the word number in the text at which the entry would begin.
 
-    The index is broadcast: it must come from a list of known length. The
-    words array is only read for rows that the join keeps.
+    The caller decides whether the index is broadcast. The words array is only
+    read for rows that the join keeps.
     """
     hits = tokens.select(*ROW_KEY, "words", F.posexplode_outer("words").alias("pos", "word")).join(
-        F.broadcast(postings), "word"
+        postings, "word"
     )
     start = F.col("pos") - F.col("offset")
     begin = start + F.col("phrase_offset")

@@ -5,6 +5,7 @@ All texts, keys and chat turns are made up for the tests.
 
 from __future__ import annotations
 
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -56,11 +57,8 @@ def test_licence_phrases(spark):
     assert rows[1].score == 0 and rows[4].score == 1
 
 
-def test_benchmark_passages_match_a_window_search(spark):
-    item = " ".join(f"w{i}" for i in range(30))
-    texts = ("a b " + " ".join(f"W{i}" for i in range(5, 15)) + " c", "x " + " ".join(f"w{i}" for i in range(9)),
-             None, "", "red Apple! pie", item + " " + item, "same " * 40)
-    items = [("1", item), (None, "apple pie"), ("3", None), ("4", "same " * 12)]
+def check_passages(spark, texts, items):
+    """Compare with a search of every window of every item."""
     table = spark.createDataFrame(items, "item_id string, text string")
     got = {r.doc_id: (r.n_hit, r["items"]) for r in decontaminate.contamination(
         docs(spark, *texts), table).collect()}
@@ -79,6 +77,23 @@ def test_benchmark_passages_match_a_window_search(spark):
         assert got[i] == (len(hit), sorted(names)), text
 
 
+def test_benchmark_passages_match_a_window_search(spark):
+    item = " ".join(f"w{i}" for i in range(30))
+    texts = ("a b " + " ".join(f"W{i}" for i in range(5, 15)) + " c", "x " + " ".join(f"w{i}" for i in range(9)),
+             None, "", "red Apple! pie", item + " " + item, "same " * 40)
+    items = [("1", item), (None, "apple pie"), ("3", None), ("4", "same " * 12)]
+    check_passages(spark, texts, items)
+
+
+def test_items_that_share_passages_are_all_named(spark):
+    pick = random.Random(5)
+    words = lambda n: " ".join(pick.choices("abc", weights=[8, 1, 1], k=n))
+    shared = words(14)
+    items = [(str(i), f"{words(3)} {shared} {words(i)}") for i in range(6)] + [
+        ("s1", "b a b"), ("s2", "b a b"), ("s3", "a"), ("s4", "c c")]
+    check_passages(spark, [f"{words(20)} {shared} {words(20)}" for _ in range(12)] + ["b c b", "c"], items)
+
+
 def test_events_fold_into_messages_that_can_be_read_back(spark):
     events = [
         (1, "a", 1, "message", "user", "He"), (1, "a", 2, "delta", "user", "llo </turn>\n<\\turn>"),
