@@ -99,12 +99,13 @@ def test_family_blocks_equal_all_pairs():
                 assert similar or not pairs.get((a, b), False)
 
 
-def test_repeated_bytes_equal_a_window_count(spark):
+@pytest.mark.parametrize("common", [repeats.COMMON, 1])
+def test_repeated_bytes_equal_a_window_count(spark, common):
     a, b = " ".join(prose(1, 120)), " ".join(prose(2, 90))
     texts = [a, a[:250] + "é" + b, b[50:260], "x" * 450, None, "", a[100:299], "tail " + a[100:300], b + b]
     raw = [(t or "").encode() for t in texts]
     seen = Counter(t[i:i + 200] for t in raw for i in range(len(t) - 199))
-    found = {r.doc_id: r for r in repeats.repeated_spans(docs(spark, texts)).collect()}
+    found = {r.doc_id: r for r in repeats.repeated_spans(docs(spark, texts), common=common).collect()}
     for i, text in enumerate(raw):
         gone = {k for p in range(len(text) - 199) if seen[text[p:p + 200]] > 1 for k in range(p, p + 200)}
         kept = bytes(c for k, c in enumerate(text) if k not in gone)
