@@ -10,7 +10,9 @@ broadcast join; labels without an id are listed separately.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siterank.operators.sites import add_url_sites, site_key
@@ -19,6 +21,17 @@ from siterank.session import bounded
 GROUP = ("log_type_id", "dimension", "day", "domain", "label")
 
 
+def approx_distinct(column: str, rsd: float) -> Column:
+    """Estimated number of distinct non-null values, at relative standard deviation ``rsd``.
+
+    The HyperLogLog sketches are sparse: a group takes memory by its distinct values,
+    so many small groups take little.
+    """
+    bits = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)
+    value = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, F.lit(bits)))
+
+
 def _unpivot(hits: DataFrame, dimensions, log_type_id: int) -> DataFrame:
     present = [(d, c) for d, c in dimensions if c in hits.columns]
     if not present:
@@ -45,13 +58,13 @@ def label_visitors(hits: DataFrame, dimensions, log_type_id: int, approx_rsd: fl
 
     ``dimensions`` lists (dimension, column) pairs; a pair whose column is
     absent from ``hits`` is skipped. With ``approx_rsd`` set, visitors are
-    estimated with HyperLogLog++ at that relative standard deviation.
+    estimated with HyperLogLog sketches at that relative standard deviation.
     """
     rows = _unpivot(hits, dimensions, log_type_id)
     if approx_rsd is None:
         count = F.count_distinct("visitor_id")
     else:
-        count = F.approx_count_distinct("visitor_id", approx_rsd)
+        count = approx_distinct("visitor_id", approx_rsd)
     return rows.groupBy(*GROUP).agg(count.cast("bigint").alias("visitors"))
 
 

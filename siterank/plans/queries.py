@@ -252,10 +252,10 @@ def daily_rank(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_daily_visitors(spark: SparkSession, tables: str) -> DataFrame:
-    """Estimated distinct gateway visitors per day and site (HyperLogLog++, 1%)."""
+    """Estimated distinct gateway visitors per day and site (HyperLogLog, 1%)."""
     hits = _gateway(spark, tables)
     est = hits.groupBy("day", "domain").agg(
-        F.approx_count_distinct("ip", 0.01).alias("_approx"),
+        A.approx_distinct("ip", 0.01).alias("_approx"),
         F.count(F.lit(1)).alias("_views"),
     )
     return est.select("day", "domain", F.least("_approx", "_views").cast("bigint").alias("approx_visitors"))

@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from siterank.operators.audience import approx_distinct
 from siterank.operators import links, related
 from siterank.operators.sites import suffix_rules
 
@@ -85,3 +86,11 @@ def test_similar_sites_equal_all_pairs(spark, monkeypatch, few_sites, portion):
 
 def test_similar_sites_of_no_hits(spark):
     assert related.similar_sites(spark.createDataFrame([], "domain string, ip string")).collect() == []
+
+
+def test_estimated_visitors_of_small_and_large_groups(spark):
+    rows = spark.range(60_000).selectExpr(
+        "IF(id < 50000, -1, id DIV 5) AS site", "IF(id % 5 = 0, NULL, IF(id % 5 = 1, '', CAST(id AS string))) AS ip")
+    found = {r.site: r.n for r in rows.groupBy("site").agg(approx_distinct("ip", 0.01).alias("n")).collect()}
+    assert abs(found.pop(-1) - 30_001) < 0.05 * 30_001
+    assert len(found) == 2000 and set(found.values()) == {4}
