@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from siterank.operators import audience
 from siterank.plans import jobs, queries
@@ -141,6 +142,19 @@ def test_replayed_stream_batch_appends_nothing(spark, small):
     assert spark.read.parquet(table).count() == first == batch.count()
 
 
+def test_large_stream_batches_are_not_broadcast(spark, monkeypatch):
+    from siterank.streaming.gateway import append_new_hits
+
+    batch = spark.range(250_000).selectExpr(
+        "timestamp_seconds(1700000000 + id) AS ts", "DATE'2023-11-14' AS day", "'10.0.0.1' AS ip",
+        "'10.0.0.1' AS visitor_id", "'10.0.0.2' AS dst_ip", "'a.test' AS host", "'a.test' AS domain")
+    table = work_folder(spark, "large-batches")
+    monkeypatch.delattr(F, "broadcast")
+    append_new_hits(batch.where("id < 240000"), table)
+    append_new_hits(batch, table)
+    assert spark.read.parquet(table).count() == 250_000
+
+
 def test_hits_of_a_day_are_written_together(spark, tmp_path):
     hits = spark.range(0, 4000, 1, 8).selectExpr(
         "date_add(DATE'2024-01-01', CAST(id % 5 AS int)) AS day", "CAST(id AS string) AS ip")
