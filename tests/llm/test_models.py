@@ -82,7 +82,7 @@ def test_family_blocks_equal_all_pairs():
         sets.append(np.unique(values))
     linked = [i < 6 for i in range(60)]
     table = near_duplicates.pa.table({
-        "id": list(range(60)), "linked": linked, "block": [i % 2 for i in range(60)],
+        "id": list(range(60)), "part": [0 if x else i for i, x in enumerate(linked)], "block": [i % 2 for i in range(60)],
         "fine": [x[:near_duplicates.FINE].tobytes() for x in sets]})
     found = near_duplicates._block_links(table, 80).to_pylist()
     links = {(a, b) for a in range(0, 60, 2) for b in range(1, 60, 2)
