@@ -43,6 +43,18 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
         for name in docs.columns])
 
 
+def _only_rows(numbered: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of ``numbered`` whose number is in ``rows``; texts stay where they are.
+
+    Every task gets one bit per row number, in blocks of 32,768.
+    """
+    block, place = F.bitmap_bucket_number(ROW), F.bitmap_bit_position(ROW)
+    marks = rows.groupBy(block.alias("_block")).agg(F.bitmap_construct_agg(place).alias("_marks"))
+    byte = F.conv(F.hex(F.substring("_marks", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return numbered.join(F.broadcast(marks), block == F.col("_block")).where(
+        F.getbit(byte, (place % 8).cast("int")) == 1).select(numbered.columns)
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near-duplicates.
 
@@ -56,7 +68,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     smallest = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
     kept = numbered.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(
         F.min_by(ROW, smallest).alias(ROW))
-    return numbered.join(kept, ROW, "left_semi").select(docs.columns)
+    return _only_rows(numbered, kept).select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

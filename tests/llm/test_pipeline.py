@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, found string, blob string"
@@ -29,6 +31,22 @@ def test_one_of_each_group_stays_with_null_and_repeated_ids(spark):
         [(3, text), (7, other), (None, None), (5, ""), (None, "alone in the world today")], key=str)
 
 
+def test_texts_are_not_shuffled_to_keep_one_of_each(spark):
+    found = corpus_pipeline.keep_one_of_each(
+        spark, documents(spark, [(i, f"text number {i}", "en") for i in range(9)]), "")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan.split("BroadcastExchange")[0]
+
+
+def test_rows_are_kept_by_number_across_partitions_and_blocks(spark):
+    numbered = spark.range(0, 100_000, 1, 3).select(
+        F.monotonically_increasing_id().alias(corpus_pipeline.ROW), "id")
+    wanted = numbered.where("id % 7 = 3 or id in (0, 32768, 32769, 99999)")
+    found = corpus_pipeline._only_rows(numbered, wanted.select(corpus_pipeline.ROW))
+    ids = lambda df: sorted(r.id for r in df.collect())
+    assert ids(found) == ids(wanted)
+
+
 def test_only_texts_with_benchmark_passages_go(spark, tmp_path):
     passage = " ".join(f"q{i}" for i in range(12))
     spark.createDataFrame([(1, passage), (2, None)], "item_id long, text string").write.parquet(
