@@ -138,6 +138,9 @@ def _daily(spark: SparkSession, hits: DataFrame, log_type: str, dimensions, look
     if out is not None and rejects is not None:
         write_rejects(rejects, out)
     ranks = daily_rank(daily_score(stored), log_type)
+    if out is not None:
+        # Written to two tables and returned: rank once.
+        ranks = materialize(ranks)
     found = lost = None
     if breakdowns and lookups.dictionary is not None:
         counts = audience_counts(stored, dimensions, log_type, lookups.geo_ranges)

@@ -73,6 +73,8 @@ def test_gateway_job_rerun_into_a_fresh_folder_is_identical(spark, small):
     block = read_table(spark, small, "blocklist")
     outs = [work_folder(spark, "gateway-run") for _ in range(2)]
     results = [jobs.gateway_job(spark, raw, lookups, blocklist=block, out=o) for o in outs]
+    # Ranks are computed once, so reading them does not go back to the hits.
+    assert not any(r.daily_rank.inputFiles() for r in results)
     def read(folder, name):
         if name == "quarantine":
             return spark.read.parquet(f"{folder}/{name}")
