@@ -10,12 +10,12 @@ A block holds whole documents as one run of bits, with the bit offset of every
 from __future__ import annotations
 
 import os
-import re
-from array import array
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,12 +24,61 @@ from siterank.session import work_folder
 MAX_BITS = 18  # longest code; the table for reading has 2**18 entries
 BLOCK_IDS = 1 << 16  # a block ends with the document that reaches so many ids
 STEP = 128  # ids between two stored bit offsets
-KNOWN_CHARS = 20_000_000  # a task keeps the ids of words of so many characters in all
+KNOWN_BYTES = 20_000_000  # a task keeps the ids of words of so many bytes in all
+PORTION_BYTES = 16_000_000  # whole texts of so many bytes are cut into words at once
+WORDS_IN_A_ROW = 64  # encoded by one call, as each call costs more than a word
 
-_ARRAYS = {"<u2": "H", "<u4": "I"}
+_BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORDS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+
+def _space_starts(data: np.ndarray) -> np.ndarray:
+    """Whether white space begins at each byte; tokens always end before it.
+
+    White space outside ASCII begins with the bytes C2 or E1 to E3. It may go on after any
+    such character, so nothing begins there.
+    """
+    blank = _BLANK[data]
+    starts = blank.copy()
+    starts[1:] &= ~blank[:-1]
+    starts[2:] &= data[:-2] != 0xC2
+    starts[3:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    return starts
+
+
+def _joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of an array in a row, and where each text begins and the last one ends."""
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
+    return np.frombuffer(data or b"", np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
+
+
+def _cut(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Array:
+    return pa.Array.from_buffers(kind, len(bounds) - 1, [
+        None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def _token_bytes(tokenizer) -> np.ndarray:
+    """How many bytes of text each id stands for; a byte-level token has a character for each."""
+    sizes = {i: len(token) for token, i in tokenizer.get_vocab(with_added_tokens=False).items()}
+    sizes |= {i: len(token.content.encode()) for i, token in tokenizer.get_added_tokens_decoder().items()}
+    out = np.zeros(max(sizes) + 1, np.int64)
+    out[list(sizes)] = list(sizes.values())
+    return out
+
+
+def _word_ids(words: pa.Array, tokenizer, token_bytes: np.ndarray, kind: str) -> pa.Array:
+    """The ids of each word as bytes; many words are encoded in a row and told apart by length."""
+    data, ends = _joined(words)
+    first = ~_space_starts(data)[ends[:-1]]
+    first[::WORDS_IN_A_ROW] = True
+    rows = _cut(data, np.append(ends[:-1][first], len(data)), pa.string()).to_pylist()
+    found = tokenizer.encode_batch_fast(rows, add_special_tokens=False)
+    ids = np.fromiter(chain.from_iterable(row.ids for row in found), kind)
+    token_ends = np.append(0, np.cumsum(token_bytes[ids]))
+    bounds = np.minimum(np.searchsorted(token_ends, ends), len(ids))
+    if token_ends[-1] != len(data) or (token_ends[bounds] != ends).any():
+        raise ValueError("the tokenizer is not a byte-level one that splits before white space")
+    return _cut(ids.view(np.uint8), bounds * ids.itemsize, pa.binary())
 
 
 def _encode(batches, tokenizer_file: str, end_id: int, kind: str):
@@ -38,23 +87,34 @@ def _encode(batches, tokenizer_file: str, end_id: int, kind: str):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    end = np.array([end_id], kind).tobytes()
-    known: dict[str, bytes] = {}
-    chars = 0
+    token_bytes = _token_bytes(tokenizer)
+    # The empty word stands for the end of a text.
+    start = pa.array([""]), pa.array([np.array([end_id], kind).tobytes()])
+    known, ids = start
     for batch in batches:
-        ids = []
-        for text in batch.column("text"):
-            words = _WORDS.findall(text.as_py() or "")
-            new = list(set(words).difference(known))
-            chars += sum(map(len, new))
-            for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False),
-                                   strict=True):
-                known[word] = array(_ARRAYS[kind], found.ids).tobytes()
-            ids.append(b"".join(map(known.__getitem__, words)) + end)
-            if chars > KNOWN_CHARS:
-                known, chars = {}, 0
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(ids, pa.binary())],
-                                         names=["id", "ids"])
+        texts, low = pc.fill_null(batch.column("text").cast(pa.string()), ""), 0
+        cuts = np.flatnonzero(np.diff(_joined(texts)[1][1:] // PORTION_BYTES)) + 1
+        for high in [*cuts.tolist(), len(texts)]:
+            data, bounds = _joined(texts[low:high])
+            starts = _space_starts(data)
+            starts[bounds[bounds < len(data)]] = True
+            starts = np.flatnonzero(starts)
+            words = _cut(data, np.append(starts, len(data)), pa.string()).dictionary_encode()
+            place = pc.fill_null(pc.index_in(words.dictionary, known), -1).to_numpy().copy()
+            new = words.dictionary.filter(pa.array(place < 0))
+            if len(new):
+                place[place < 0] = np.arange(len(known), len(known) + len(new))
+                known = pa.concat_arrays([known, new])
+                ids = pa.concat_arrays([ids, _word_ids(new, tokenizer, token_bytes, kind)])
+            ends = np.searchsorted(starts, bounds[1:])
+            used = np.insert(place[words.indices.to_numpy()], ends, 0)
+            found, at = _joined(ids.take(pa.array(used)))
+            ends = np.append(0, ends + np.arange(1, len(ends) + 1))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id")[low:high], _cut(found, at[ends], pa.binary())], names=["id", "ids"])
+            low = high
+            if _joined(known)[1][-1] > KNOWN_BYTES:
+                known, ids = start
 
 
 def encode_texts(documents: DataFrame, tokenizer_file: str, end_id: int = 0, kind: str = "<u4",

@@ -10,6 +10,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -46,6 +47,32 @@ def test_token_files_give_back_every_document_in_order(spark):
     assert [row[1] for row in found] == [sum(sizes[:i]) for i in range(len(sizes))]
 
 
+def test_tokenizer_is_given_each_word_once_and_many_in_a_row(monkeypatch):
+    """The words are made up for this test."""
+    given = []
+
+    class Counted:
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        def __getattr__(self, name):
+            return getattr(self.tokenizer, name)
+
+        def encode_batch_fast(self, rows, **options):
+            given.extend(rows)
+            return self.tokenizer.encode_batch_fast(rows, **options)
+
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    monkeypatch.setattr("tokenizers.Tokenizer", type("Files", (), {"from_file": lambda path: Counted(tokenizer)}))
+    texts = ["".join(f" wörd{i}, no{i % 7}" for i in range(k, k + 500)) for k in (0, 100, 200)]
+    batches = [pa.record_batch({"id": [k], "text": [text]}) for k, text in enumerate(texts)]
+    found = pa.Table.from_batches(token_files._encode(batches, TOKENIZER, 0, "<u4")).column("ids").to_pylist()
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [encode(text) + [0] for text in texts]
+    words = [word for row in given for word in row.split()]
+    assert sorted(words) == sorted({word for text in texts for word in text.split()})
+    assert len(given) < len(words) / 20
+
+
 def test_token_files_of_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert read(token_files.compressed_tokens(none, TOKENIZER, work_folder(spark, "tokens"))) == []
