@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -84,6 +85,16 @@ def test_similar_sites_equal_all_pairs(spark, monkeypatch, few_sites, portion):
     assert set(map(tuple, found.collect())) == most_similar(visits)
 
 
+def test_pairs_of_sites_are_listed_by_as_many_tasks_as_they_need(spark, monkeypatch, capsys):
+    monkeypatch.setattr(related, "LISTED_PAIRS", 100)
+    hits = spark.range(200).selectExpr("concat('site', id % 20) AS domain", "concat('ip', id DIV 20) AS ip")
+    pairs = related._through_few(hits)  # 10 addresses on 20 sites each: 1,900 pairs
+    pairs.explain()
+    assert re.search(r"hashpartitioning\(ip#\d+, 20\)", capsys.readouterr().out)
+    assert {tuple(row) for row in pairs.collect()} == {
+        (f"site{a}", f"site{b}", 10) for a in range(20) for b in range(20) if a != b}
+
+
 def test_similar_sites_of_no_hits(spark):
     assert related.similar_sites(spark.createDataFrame([], "domain string, ip string")).collect() == []
 
