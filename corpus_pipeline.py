@@ -36,11 +36,10 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     langs, weights = languages.learn_languages(docs)
     if not langs:
         return docs
-    found = languages.predict_languages(_by_row(docs), langs, weights, id_col="doc")
-    given = F.when(F.col("score") < SURE_LANGUAGE, F.col("doc.lang"))
-    return found.where(F.col("lang_pred") != languages.UNKNOWN).select(*[
-        F.coalesce(given, "lang_pred").alias("lang") if name == "lang" else F.col("doc")[name].alias(name)
-        for name in docs.columns])
+    found = docs.withColumn("_found", languages.language(F.col("text"), langs, weights)).where(
+        F.col("_found.lang_pred") != languages.UNKNOWN)
+    given = F.when(F.col("_found.score") < SURE_LANGUAGE, F.col("lang"))
+    return found.withColumn("lang", F.coalesce(given, "_found.lang_pred")).select(docs.columns)
 
 
 def _only_rows(numbered: DataFrame, rows: DataFrame) -> DataFrame:

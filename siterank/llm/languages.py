@@ -9,11 +9,10 @@ windows are scored and their probabilities averaged.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siterank.llm.textbytes import pieces
@@ -152,11 +151,10 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     return langs, train(windows, labels, len(langs))
 
 
-def _predict(batches: Iterator[pa.RecordBatch], langs: list[str],
-             weights: Weights) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+def _predict(arrays: Iterator[pa.Array], langs: list[str], weights: Weights) -> Iterator[pa.Array]:
+    for texts in arrays:
         found, scores = [], []
-        for first, data, bounds in pieces(batch.column("text")):
+        for first, data, bounds in pieces(texts):
             sizes = np.diff(bounds) - 1
             counts = np.maximum(-(-sizes // WINDOW), 1)
             at = np.concatenate([[0], np.cumsum(counts)])
@@ -171,27 +169,36 @@ def _predict(batches: Iterator[pa.RecordBatch], langs: list[str],
             total /= total.sum(axis=1, keepdims=True)
             found += [langs[k] for k in total.argmax(axis=1)]
             scores += total.max(axis=1).tolist()
-        for i, text in enumerate(batch.column("text").to_pylist()):
-            if not text or not any(map(str.isalpha, text)):
+        for i, text in enumerate(texts):
+            if not any(map(str.isalpha, text.as_py() or "")):
                 found[i], scores[i] = UNKNOWN, 0.0
-        yield pa.RecordBatch.from_arrays(
-            [*batch.select([c for c in batch.schema.names if c != "text"]).columns,
-             pa.array(found, pa.string()), pa.array(np.minimum(scores, 1.0), pa.float64())],
-            names=[*(c for c in batch.schema.names if c != "text"), "lang_pred", "score"])
+        yield pa.StructArray.from_arrays(
+            [pa.array(found, pa.string()), pa.array(np.minimum(scores, 1.0), pa.float64())],
+            names=["lang_pred", "score"])
 
 
-def predict_languages(docs: DataFrame, langs: list[str], weights: Weights,
-                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Label every text: the id, ``lang_pred`` and ``score`` (0 to 1).
+def language(text: Column, langs: list[str], weights: Weights) -> Column:
+    """``lang_pred`` and ``score`` (0 to 1) of a text, as a struct.
 
     Null texts, texts without a letter, and all texts if no language was learned
-    get ``und`` with score 0. Every row is judged by its text alone, so repeated
-    rows agree; columns other than those named are not read.
+    get ``und`` with score 0. Only the text leaves the JVM, and only the label returns.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     if not langs:
-        return rows.select(F.col("id").alias(id_col), F.lit(UNKNOWN).alias("lang_pred"),
-                           F.lit(0.0).alias("score"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(partial(_predict, langs=langs, weights=weights),
-                           f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_col)
+        return F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+
+    def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _predict(texts, langs, weights)
+
+    # Spark repeats a deterministic function for each use of its result.
+    return F.arrow_udf(predict, "lang_pred string, score double").asNondeterministic()(text)
+
+
+def predict_languages(docs: DataFrame, langs: list[str], weights: Weights,
+                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Label every text: the id, ``lang_pred`` and ``score``, as :func:`language` finds them.
+
+    Every row is judged by its text alone, so repeated rows agree; columns other than those
+    named are not read.
+    """
+    found = language(F.col(text_col).cast("string"), langs, weights)
+    return docs.select(F.col(id_col), found.alias("_found")).select(id_col, "_found.lang_pred", "_found.score")

@@ -1,6 +1,7 @@
 """Hashes of the words and byte strings of many texts at once, with numpy.
 
-Texts are joined into one byte array and handled in pieces of a few megabytes.
+Texts are joined into one byte array and handled in pieces of a megabyte, as several
+arrays of eight bytes for each of its bytes are in memory at once.
 The hash of a byte string is a polynomial in 64-bit arithmetic over random
 values of its bytes, so prefix sums give the hash of any part of the array.
 """
@@ -12,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 4_000_000
+PIECE_BYTES = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _random = np.random.default_rng(20240501).integers(1, 2**63, 257, dtype=np.uint64) * 2 + 1

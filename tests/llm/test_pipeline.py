@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -67,3 +69,12 @@ def test_languages_are_corrected_and_completed(spark):
     assert len(langs) == 302 and (langs[900], langs[903]) == ("en", "el")
     unlabelled = documents(spark, [(1, "a text", None), (2, None, None)])
     assert corpus_pipeline.keep_languages(spark, unlabelled, "").count() == 2
+
+
+def test_only_texts_are_given_to_the_language_model_and_once(spark, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline.languages, "learn_languages", lambda docs: (["en"], {}))
+    docs = spark.createDataFrame([(1, "a text", "en")], "doc_id long, text string, lang string")
+    corpus_pipeline.keep_languages(spark, docs, "").explain()
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"ArrowEvalPython \[predict\([^,\]]*text[^,\]]*\)#\d+\]", plan)) == 1
+    assert "MapInArrow" not in plan
