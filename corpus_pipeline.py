@@ -7,12 +7,12 @@ stored in between, or all together with ``run``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siterank.llm import decontaminate, languages, near_duplicates, secrets, sentencepiece
 from siterank.llm.queries import tokenizer_model
-from siterank.session import work_folder
+from siterank.session import materialize, work_folder
 
 # The number of a stored row, where ids may be missing or repeated.
 ROW = "_row"
@@ -42,16 +42,22 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return found.withColumn("lang", F.coalesce(given, "_found.lang_pred")).select(docs.columns)
 
 
-def _only_rows(numbered: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows of ``numbered`` whose number is in ``rows``; texts stay where they are.
+def _flagged(rows: DataFrame, wanted: DataFrame, number: Column) -> DataFrame:
+    """Add ``_wanted``: whether the row's ``number`` is one of ``wanted``; texts stay where they are.
 
-    Every task gets one bit per row number, in blocks of 32,768.
+    Every task gets one bit per number, in blocks of 32,768.
     """
-    block, place = F.bitmap_bucket_number(ROW), F.bitmap_bit_position(ROW)
-    marks = rows.groupBy(block.alias("_block")).agg(F.bitmap_construct_agg(place).alias("_marks"))
+    block, place = F.bitmap_bucket_number(number), F.bitmap_bit_position(number)
+    marks = wanted.groupBy(block.alias("_block")).agg(F.bitmap_construct_agg(place).alias("_marks"))
     byte = F.conv(F.hex(F.substring("_marks", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return numbered.join(F.broadcast(marks), block == F.col("_block")).where(
-        F.getbit(byte, (place % 8).cast("int")) == 1).select(numbered.columns)
+    bit = F.getbit(byte, (place % 8).cast("int")) == 1
+    return rows.join(F.broadcast(marks), block == F.col("_block"), "left").select(
+        *rows.columns, F.coalesce(bit, F.lit(False)).alias("_wanted"))
+
+
+def _only_rows(numbered: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of ``numbered`` whose number is in ``rows``."""
+    return _flagged(numbered, rows, F.col(ROW)).where("_wanted").select(numbered.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,16 +86,28 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return found.where("n_hit = 0").select("doc.*")
 
 
+# Texts with secrets are told to all tasks by this many bits, 16 MB.
+SECRET_MARKS = 1 << 27
+
+
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets in the texts by a mark; null texts stay null."""
+    """Replace secrets in the texts by a mark; null texts stay null.
+
+    Only texts with secrets, and the few that share a bit with one, are shuffled to
+    meet their findings.
+    """
     found = secrets.scan_versions(docs, work_folder(spark, "secret-ledger"))
     # Findings belong to a text, so rows with a repeated or null id get their own.
-    spans = found.where(F.size("spans") > 0).select(
-        F.col("blob").alias("_blob"), F.col("spans").alias("_spans")).dropDuplicates(["_blob"])
+    spans = materialize(found.where(F.size("spans") > 0).select(
+        F.col("blob").alias("_blob"), F.col("spans").alias("_spans")).dropDuplicates(["_blob"]))
+    blob = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+    marked = _flagged(docs.withColumn("_blob", blob), spans,
+                      F.pmod(F.xxhash64("_blob"), F.lit(SECRET_MARKS)))
+    clean = marked.where("not _wanted")
+    joined = clean.unionByName(marked.where("_wanted").join(spans, "_blob", "left"), allowMissingColumns=True)
     text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(
         secrets.redact(F.col("text"), F.col("_spans")))
-    blob = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
-    return docs.withColumn("_blob", blob).join(spans, "_blob", "left").withColumn("text", text).withColumn(
+    return joined.withColumn("text", text).withColumn(
         "n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -49,6 +49,28 @@ def test_rows_are_kept_by_number_across_partitions_and_blocks(spark):
     assert ids(found) == ids(wanted)
 
 
+def test_only_texts_with_secrets_are_shuffled_to_redact_them(spark, monkeypatch):
+    # The passwords are made up for the test.
+    rows = [(1, "so password=abcdefgh12 it is"), (1, "a clean text"), (None, "token: zyxwvuts98"),
+            (None, "token: zyxwvuts98"), (2, None), (3, "")]
+    docs = documents(spark, [(*r, "en") for r in rows])
+    joins = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(joins)
+    spark.conf.set(joins, "-1")
+    try:
+        found = corpus_pipeline.redact_secrets(spark, docs, "")
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(joins, before)
+    assert "SortMergeJoin" not in plan.split("BroadcastExchange")[0]
+    expected = sorted([(1, "so [redacted] it is"), (1, "a clean text"), (None, "[redacted]"),
+                       (None, "[redacted]"), (2, None), (3, "")], key=str)
+    assert kept(found) == expected
+    # With a single bit, texts without secrets meet the findings too.
+    monkeypatch.setattr(corpus_pipeline, "SECRET_MARKS", 1)
+    assert kept(corpus_pipeline.redact_secrets(spark, docs, "")) == expected
+
+
 def test_only_texts_with_benchmark_passages_go(spark, tmp_path):
     passage = " ".join(f"q{i}" for i in range(12))
     spark.createDataFrame([(1, passage), (2, None)], "item_id long, text string").write.parquet(
