Store only the hit columns that site profiles read

Symptom: site_profile shuffles several times what it reads.
Evidence: bringing the hits of each day together before storing them was its largest shuffle, 107 MB for gateway and 28 MB for beacon hits. Both carried columns that no later step of the query reads, such as host names and server addresses.
Fix: those columns are dropped once hits are clean, deduplicated and have their site, before they are brought together.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1488 -> 1192 s, shuffle 4.25 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 48 -> 38 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 6384 -> 5240 s, shuffle 26.84 -> 18.26 GB, spill 0.00 -> 0.00 GB, read 7.71 -> 7.69 GB, longest task 101 -> 84 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1403 -> 1253 s, shuffle 4.25 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 43 -> 38 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -11,6 +11,9 @@ from siterank.operators.sites import site_key
 
 _LABELS = {"top_country": "country", "top_browser": "browser", "top_referrer": "referrer_type"}
 
+# What top_labels reads of a hit.
+AUDIENCE_COLUMNS = ("domain", "visitor_id", "ip", "browser", "referrer_type")
+
 
 def top_labels(hits: DataFrame, geo_ranges: DataFrame) -> DataFrame:
     """Per site, the country, browser and referrer type with the most distinct visitors.
@@ -19,7 +22,7 @@ def top_labels(hits: DataFrame, geo_ranges: DataFrame) -> DataFrame:
     many hits there are. Null, empty and unknown labels don't compete; of equally
     frequent labels the first by name wins. A site without a label has null.
     """
-    visitors = hits.select("domain", "visitor_id", "ip", "browser", "referrer_type").distinct()
+    visitors = hits.select(*AUDIENCE_COLUMNS).distinct()
     located = add_location(visitors, "ip", geo_ranges)
     pairs = F.array(*(F.struct(F.lit(name).alias("kind"), F.col(column).alias("label"))
                       for name, column in _LABELS.items()))

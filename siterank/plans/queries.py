@@ -330,11 +330,15 @@ def site_directory(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _unlisted_hits(spark, tables) -> tuple[DataFrame, DataFrame]:
-    """Gateway and beacon hits without blocklisted addresses, each stored once."""
+    """Gateway and beacon hits without blocklisted addresses, each stored once.
+
+    Only the columns that profiles need are shuffled and stored.
+    """
     listed = _t(spark, tables, "blocklist")
     gateway = H.gateway_hits(_t(spark, tables, "gateway_log"), _rules(spark, tables), listed)
     beacon = B.drop_blocklisted(_beacon(spark, tables), listed)
-    return _stored_hits(gateway, "gateway-hits"), _stored_hits(beacon, "beacon-hits")
+    return (_stored_hits(gateway.select("ts", "day", "ip", "domain"), "gateway-hits"),
+            _stored_hits(beacon.select("day", *P.AUDIENCE_COLUMNS), "beacon-hits"))
 
 
 def combined_ranking(spark: SparkSession, tables: str) -> DataFrame:

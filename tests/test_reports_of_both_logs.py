@@ -83,6 +83,14 @@ def test_site_profiles_equal_counts_of_all_hits(spark, folder):
     assert set(map(tuple, queries.site_profile(spark, folder).collect())) == expected
 
 
+def test_site_profiles_store_every_hit_without_unused_columns(spark, folder):
+    gateway, beacon = both_logs(folder)
+    stored = queries._unlisted_hits(spark, folder)
+    assert [hits.count() for hits in stored] == [len(gateway), len(beacon)]
+    assert [set(hits.columns) for hits in stored] == [
+        {"ts", "day", "ip", "domain"}, {"day", "domain", "visitor_id", "ip", "browser", "referrer_type"}]
+
+
 def test_refreshed_blocklist_holds_old_values_and_robots(spark, folder):
     rules = brute.table(folder, "client_rules")
     kept = duck_connection(folder).sql(f"""
