@@ -10,6 +10,10 @@ combines map-side and shuffles on a key that includes the second, so even an
 address holding a third of all hits spreads over many tasks. The ordered
 window then runs over distinct seconds, at most 86,400 rows per visitor and
 day, so no window partition can grow with the data.
+
+Spans. No session starts between two hits of a span no longer than the gap, so
+a score needs only the first and last hit and the number of hits of each such
+span: 48 rows per visitor and day at most, however many hits there are.
 """
 
 from __future__ import annotations
@@ -22,21 +26,31 @@ from siterank.config import FIRST_HIT_SECONDS, SESSION_GAP_SECONDS
 VISIT_KEY = ("day", "domain", "ip")
 
 
-def visit_seconds(hits: DataFrame) -> DataFrame:
-    """Hits counted per (day, domain, ip, ts)."""
-    return hits.groupBy(*VISIT_KEY, "ts").agg(F.count(F.lit(1)).alias("hits"))
+def visit_seconds(hits: DataFrame, span: int | None = None) -> DataFrame:
+    """Hits counted per (day, domain, ip, ts).
 
+    With ``span``, hits are counted per span of so many seconds instead; ``ts`` is
+    then the first time in it and ``last`` the last.
+    """
+    count = F.count(F.lit(1)).alias("hits")
+    if span is None:
+        return hits.groupBy(*VISIT_KEY, "ts").agg(count)
+    t = F.unix_seconds("ts")
+    return hits.groupBy(*VISIT_KEY, (t - F.pmod(t, F.lit(span))).alias("_span")).agg(
+        F.min("ts").alias("ts"), F.max("ts").alias("last"), count).drop("_span")
 
-def second_gaps(hits: DataFrame) -> DataFrame:
+
+def second_gaps(hits: DataFrame, span: int | None = None) -> DataFrame:
     """Distinct visit seconds with ``gap``: seconds since the previous one, null for the first.
 
     Hits without a time come last with a gap of 0: they only add page views,
-    unless the visitor has no other hit.
+    unless the visitor has no other hit. With ``span``, rows are spans as in
+    :func:`visit_seconds` and the gap runs from the last hit of the previous one.
     """
     w = Window.partitionBy(*VISIT_KEY).orderBy(F.asc_nulls_last("ts"))
-    t = F.unix_seconds("ts")
-    gap = F.when(F.row_number().over(w) > 1, F.coalesce(t - F.lag(t).over(w), F.lit(0)))
-    return visit_seconds(hits).withColumn("gap", gap)
+    before = F.lag(F.unix_seconds("ts" if span is None else "last")).over(w)
+    gap = F.when(F.row_number().over(w) > 1, F.coalesce(F.unix_seconds("ts") - before, F.lit(0)))
+    return visit_seconds(hits, span).withColumn("gap", gap)
 
 
 def starts_session(gap_seconds: int = SESSION_GAP_SECONDS):
@@ -77,17 +91,23 @@ def visitor_sessions(hits: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFra
 
 
 def site_metrics(hits: DataFrame, first_hit: int = FIRST_HIT_SECONDS,
-                 gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+                 gap: int = SESSION_GAP_SECONDS, by_span: bool = False) -> DataFrame:
     """Per (day, domain): visitors, page_views, sessions and dwell_seconds.
 
-    All four come out of one aggregation over the distinct visit seconds.
+    All four come out of one aggregation over the distinct visit seconds, or with
+    ``by_span`` over spans as long as the session gap, with the same result. Spans
+    shuffle fewer rows if hits come from storage. Hits fresh from deduplication are
+    partitioned by time and address, so counting their seconds needs no shuffle.
     """
-    g = second_gaps(hits)
+    g = second_gaps(hits, max(gap, 1) if by_span else None)
+    dwell = F.coalesce(F.col("gap"), F.lit(first_hit))
+    if by_span:
+        dwell += F.coalesce(F.unix_seconds("last") - F.unix_seconds("ts"), F.lit(0))
     return g.groupBy("day", "domain").agg(
         F.count_if(F.col("gap").isNull() & F.col("ip").isNotNull()).alias("visitors"),
         F.sum("hits").cast("bigint").alias("page_views"),
         F.count_if(starts_session(gap)).alias("sessions"),
-        F.sum(F.coalesce(F.col("gap"), F.lit(first_hit))).cast("bigint").alias("dwell_seconds"),
+        F.sum(dwell).cast("bigint").alias("dwell_seconds"),
     )
 
 
@@ -97,13 +117,15 @@ def log_rank_score(visitors, sessions, dwell):
 
 
 def daily_score(hits: DataFrame, first_hit: int = FIRST_HIT_SECONDS,
-                gap: int = SESSION_GAP_SECONDS, score=log_rank_score) -> DataFrame:
+                gap: int = SESSION_GAP_SECONDS, score=log_rank_score,
+                by_span: bool = False) -> DataFrame:
     """Visitors, page views, sessions, dwell and the score per day and site.
 
     ``score`` maps (visitors, sessions, dwell_seconds) columns to the score;
-    the default is the LogRank formula, which takes no logarithm.
+    the default is the LogRank formula, which takes no logarithm. Set ``by_span``
+    for stored hits, see :func:`site_metrics`.
     """
-    m = site_metrics(hits, first_hit, gap)
+    m = site_metrics(hits, first_hit, gap, by_span)
     return m.select(
         "day", "domain", "visitors", "page_views", "sessions", "dwell_seconds",
         score(F.col("visitors"), F.col("sessions"), F.col("dwell_seconds")).alias("score"),

@@ -137,7 +137,7 @@ def _daily(spark: SparkSession, hits: DataFrame, log_type: str, dimensions, look
     stored = _stored_hits(spark, hits, out)
     if out is not None and rejects is not None:
         write_rejects(rejects, out)
-    ranks = daily_rank(daily_score(stored), log_type)
+    ranks = daily_rank(daily_score(stored, by_span=out is not None), log_type)
     if out is not None:
         # Written to two tables and returned: rank once.
         ranks = materialize(ranks)

@@ -351,7 +351,7 @@ def combined_ranking(spark: SparkSession, tables: str) -> DataFrame:
 def site_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Best rank, reach, page views and main audience of every site."""
     gateway, beacon = _unlisted_hits(spark, tables)
-    ranks = R.daily_rank(S.daily_score(gateway), "gateway")
+    ranks = R.daily_rank(S.daily_score(gateway, by_span=True), "gateway")
     return P.site_profiles(gateway, beacon, ranks, _t(spark, tables, "geo_ranges"))
 
 

@@ -60,6 +60,26 @@ def test_sessions_never_cross_sites_or_days(spark):
     assert sorted(r.sessions for r in got) == [1, 1, 1]
 
 
+@pytest.mark.parametrize("gap", [0, 1, 1800])
+def test_scores_by_span_equal_scores_by_second(spark, gap):
+    draw = random.Random(gap)
+    rows = [(_at(draw.choice([0, 1, 599, 1800, 1801, 3600, draw.randrange(40_000)])), DAY,
+             draw.choice(["A", "B", None]), draw.choice(["a.example.com", "b.example.com", None]))
+            for _ in range(400)]
+    # Hits without a time, beside others of the visitor and alone.
+    rows += [(None, DAY, ip, "a.example.com") for ip in ("A", "A", "C", None)]
+    hits = spark.createDataFrame(rows, "ts timestamp, day date, ip string, domain string")
+    by_second, by_span = (sessions.daily_score(hits, gap=gap, by_span=b).collect() for b in (False, True))
+    assert len(by_second) == 3 and sorted(map(str, by_span)) == sorted(map(str, by_second))
+
+
+def test_a_visitor_has_48_spans_a_day(spark):
+    hits = spark.range(0, 86_400, 1, 4).selectExpr(
+        "timestamp_seconds(1741046400 + id) AS ts", "DATE'2025-03-04' AS day", "'A' AS ip", "'a.test' AS domain")
+    spans = sessions.visit_seconds(hits, 1800).collect()
+    assert len(spans) == 48 and {r.hits for r in spans} == {1800}
+
+
 def _scores(spark, rows):
     return spark.createDataFrame(
         rows,
